@@ -84,28 +84,34 @@ def ngram_terms(text_clean: Column) -> Column:
     return F.concat(toks, bigrams)
 
 
-def run_starts(sorted_terms: Column) -> Column:
-    """1-based positions where a new distinct value starts in a sorted array."""
-    s = sorted_terms
-    n = F.size(s)
-    return F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (n > 0) & ((i == 1) | (F.get(s, i - 1) != F.get(s, i - 2))),
-    )
-
+def term_frequencies(terms: Column) -> Column:
+    """array<struct<term string, tf int>>: each distinct value of ``terms`` with its count.
 
-def run_lengths(sorted_terms: Column, starts: Column) -> Column:
-    """array<struct<term string, tf int>>: each distinct value of a sorted array and its count.
-
-    Both arguments must be plain column references (materialised with ``withColumn``),
-    so that the lambda reads them instead of recomputing them per element; the whole
-    pass is then O(n) in the JVM and needs no shuffle.
+    Sorts once, then pairs each element with its neighbours and keeps the positions
+    where a run starts and where it ends; tf = end - start + 1. The lambdas read only
+    their own arguments, so whatever the optimiser inlines, the sort runs a fixed
+    number of times per row and the whole pass stays O(n log n) inside the JVM.
     """
-    n = F.size(sorted_terms)
-    return F.transform(
-        starts,
-        lambda st, j: F.struct(
-            F.get(sorted_terms, st - 1).alias("term"),
-            (F.coalesce(F.get(starts, j + 1), n + 1) - st).cast("int").alias("tf"),
+    s = F.sort_array(terms)
+    n = F.size(s)
+    none = F.array(F.lit(None).cast("string"))
+    before = F.concat(none, F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    after = F.concat(F.slice(s, 2, F.greatest(n - 1, F.lit(0))), none)
+    pos = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    cells = F.zip_with(
+        F.zip_with(s, before, lambda c, b: F.struct(c.alias("t"), (b.isNull() | (c != b)).alias("first"))),
+        F.zip_with(after, pos, lambda a, i: F.struct(a.alias("a"), i.alias("i"))),
+        lambda x, y: F.struct(
+            x["t"].alias("t"),
+            x["first"].alias("first"),
+            (y["a"].isNull() | (x["t"] != y["a"])).alias("last"),
+            y["i"].alias("i"),
         ),
     )
+    firsts = F.filter(cells, lambda c: c["t"].isNotNull() & c["first"])
+    lasts = F.filter(cells, lambda c: c["t"].isNotNull() & c["last"])
+    return F.zip_with(
+        firsts,
+        lasts,
+        lambda f, last: F.struct(f["t"].alias("term"), (last["i"] - f["i"] + 1).cast("int").alias("tf")),
+    )

@@ -94,6 +94,7 @@ def clean_reviews(
     with_ids: bool = True,
     order_by: list | None = None,
     default_date: dt.datetime | None = DEFAULT_DATE,
+    keep_position: bool = False,
 ) -> DataFrame:
     """The standard clean review table.
 
@@ -104,7 +105,8 @@ def clean_reviews(
     review_id is 'r' plus the zero-padded position among kept rows. Without ``order_by``
     the position follows stored order and ``raw`` must come from
     ``read_table(..., with_position=True)``; with ``order_by`` it follows that total order.
-    ``with_ids=False`` skips the numbering for jobs that never use the id.
+    ``with_ids=False`` skips the numbering for jobs that never use the id;
+    ``keep_position`` then keeps the scan position columns.
     """
     df, chosen = resolve_columns(raw)
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -143,7 +145,7 @@ def clean_reviews(
     extra_names = ["category" if c == chosen["category"] else c for c in extras]
 
     if not with_ids:
-        return core.select(*CORE_COLUMNS[1:], *extra_names)
+        return core.select(*CORE_COLUMNS[1:], *extra_names, *(position if keep_position else []))
     if order_by is not None:
         numbered = global_rank(core, order_by, "_pos").withColumn("_pos", F.col("_pos") - 1)
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shillscope.functions.numeric import round_half_even, sigmoid
-from shillscope.functions.text import ngram_terms, run_lengths, run_starts
+from shillscope.functions.text import ngram_terms, term_frequencies
 
 MAX_TERMS = 10_000
 MODEL_COLUMNS = ["term", "doc_freq", "idf", "coef", "intercept"]
@@ -21,12 +21,7 @@ MODEL_COLUMNS = ["term", "doc_freq", "idf", "coef", "intercept"]
 
 def with_term_frequencies(df: DataFrame, text_col: str = "text_clean", out_col: str = "tf_pairs") -> DataFrame:
     """Adds array<struct<term, tf>>: each distinct unigram and bigram of the text with its count."""
-    return (
-        df.withColumn("_terms_sorted", F.array_sort(ngram_terms(F.col(text_col))))
-        .withColumn("_term_starts", run_starts(F.col("_terms_sorted")))
-        .withColumn(out_col, run_lengths(F.col("_terms_sorted"), F.col("_term_starts")))
-        .drop("_terms_sorted", "_term_starts")
-    )
+    return df.withColumn(out_col, term_frequencies(ngram_terms(F.col(text_col))))
 
 
 def term_occurrences(df: DataFrame, key_cols: list[str], text_col: str = "text_clean") -> DataFrame:
