@@ -12,8 +12,18 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def _expand(text: str, parts: dict[str, str]) -> str:
+    for _ in range(3):
+        for name, body in parts.items():
+            text = text.replace("{" + name + "}", body)
+    return text
+
+
 def load_oracles() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> complete SQL. Files starting with '_' are shared building blocks,
+    pasted where another file names them in braces, e.g. ``{clean_review_feed}``."""
+    parts = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
+    return {p.stem: _expand(p.read_text(), parts) for p in sorted(SQL_DIR.glob("[!_]*.sql"))}
 
 
 ORACLE_SQL = load_oracles()
