@@ -25,17 +25,24 @@ _URL = r"(?U)(http|www)[^\s\x{1c}-\x{1f}]+"
 _WS = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 
+def _drop_pattern(words: list[str]) -> str:
+    """A space followed by a stop word or a one-character token, up to the next space."""
+    alternatives = "|".join(sorted(words, key=len, reverse=True))
+    return f" (?:{alternatives}|[a-z0-9])(?= )"
+
+
 def clean_text(text: Column, stop_words: list[str] | None = None) -> Column:
     """Lower-case, blank out URLs and every character outside a-z0-9, drop stop words
-    and one-character tokens, and join the rest with single spaces. NULL becomes ''."""
+    and one-character tokens, and join the rest with single spaces. NULL becomes ''.
+
+    Every step is a regular expression, so the whole function runs in generated code.
+    """
     words = stop_words if stop_words is not None else STOP_WORDS
     lowered = F.lower(F.coalesce(text, F.lit("")))
     no_urls = F.regexp_replace(lowered, _URL, " ")
-    alnum = F.regexp_replace(no_urls, r"[^a-z0-9]+", " ")
-    tokens = F.split(F.trim(alnum), " ")
-    stop = F.array(*[F.lit(w) for w in words])
-    kept = F.filter(tokens, lambda t: (F.length(t) > 1) & ~F.array_contains(stop, t))
-    return F.array_join(kept, " ")
+    spaced = F.concat(F.lit(" "), F.regexp_replace(no_urls, r"[^a-z0-9]+", " "), F.lit(" "))
+    kept = F.regexp_replace(spaced, _drop_pattern(words), "")
+    return F.trim(F.regexp_replace(kept, " +", " "))
 
 
 def whitespace_words(text: Column) -> Column:
@@ -82,36 +89,3 @@ def ngram_terms(text_clean: Column) -> Column:
         lambda a, b: F.concat(a, F.lit(" "), b),
     )
     return F.concat(toks, bigrams)
-
-
-def term_frequencies(terms: Column) -> Column:
-    """array<struct<term string, tf int>>: each distinct value of ``terms`` with its count.
-
-    Sorts once, then pairs each element with its neighbours and keeps the positions
-    where a run starts and where it ends; tf = end - start + 1. The lambdas read only
-    their own arguments, so whatever the optimiser inlines, the sort runs a fixed
-    number of times per row and the whole pass stays O(n log n) inside the JVM.
-    """
-    s = F.sort_array(terms)
-    n = F.size(s)
-    none = F.array(F.lit(None).cast("string"))
-    before = F.concat(none, F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
-    after = F.concat(F.slice(s, 2, F.greatest(n - 1, F.lit(0))), none)
-    pos = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    cells = F.zip_with(
-        F.zip_with(s, before, lambda c, b: F.struct(c.alias("t"), (b.isNull() | (c != b)).alias("first"))),
-        F.zip_with(after, pos, lambda a, i: F.struct(a.alias("a"), i.alias("i"))),
-        lambda x, y: F.struct(
-            x["t"].alias("t"),
-            x["first"].alias("first"),
-            (y["a"].isNull() | (x["t"] != y["a"])).alias("last"),
-            y["i"].alias("i"),
-        ),
-    )
-    firsts = F.filter(cells, lambda c: c["t"].isNotNull() & c["first"])
-    lasts = F.filter(cells, lambda c: c["t"].isNotNull() & c["last"])
-    return F.zip_with(
-        firsts,
-        lasts,
-        lambda f, last: F.struct(f["t"].alias("term"), (last["i"] - f["i"] + 1).cast("int").alias("tf")),
-    )

@@ -2,9 +2,9 @@
 
 The fitted model is a plain table (term, doc_freq, idf, coef, intercept), at most
 ``max_terms`` rows. Scoring never builds a document-term matrix: each text's
-distinct terms and counts are computed inside its own row (sort + run lengths),
-joined to the broadcast model table and summed per review with map-side partial
-aggregation, so only one small row per review is shuffled.
+terms are exploded in generated code, joined to the broadcast model table (which
+drops unknown terms inside the scan stage), counted per (text, term) and summed
+per text, with map-side partial aggregation before each shuffle.
 """
 
 from __future__ import annotations
@@ -13,22 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shillscope.functions.numeric import round_half_even, sigmoid
-from shillscope.functions.text import ngram_terms, term_frequencies
+from shillscope.functions.text import ngram_terms
 
 MAX_TERMS = 10_000
 MODEL_COLUMNS = ["term", "doc_freq", "idf", "coef", "intercept"]
 
 
-def with_term_frequencies(df: DataFrame, text_col: str = "text_clean", out_col: str = "tf_pairs") -> DataFrame:
-    """Adds array<struct<term, tf>>: each distinct unigram and bigram of the text with its count."""
-    return df.withColumn(out_col, term_frequencies(ngram_terms(F.col(text_col))))
-
-
 def term_occurrences(df: DataFrame, key_cols: list[str], text_col: str = "text_clean") -> DataFrame:
-    """Long table (key_cols..., term, tf) with one row per distinct term of each text."""
-    return with_term_frequencies(df.select(*key_cols, text_col), text_col).select(
-        *key_cols, F.inline("tf_pairs")
-    )
+    """Long table (key_cols..., term, tf): each distinct unigram and bigram of a text with its count."""
+    terms = df.select(*key_cols, F.explode(ngram_terms(F.col(text_col))).alias("term"))
+    return terms.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
 def ngram_vocabulary(texts: DataFrame, min_df: int = 2, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -37,7 +31,7 @@ def ngram_vocabulary(texts: DataFrame, min_df: int = 2, max_terms: int = MAX_TER
     Ties on total frequency go to the smaller term in byte order. Every input row is one
     text, repeated rows included. The top-k is a per-partition top-k merged once.
     """
-    occ = term_occurrences(texts.withColumn("_row", F.monotonically_increasing_id()), ["_row"])
+    occ = term_occurrences(texts.select("text_clean").withColumn("_row", F.monotonically_increasing_id()), ["_row"])
     stats = occ.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("total_freq"))
     return (
         stats.filter(F.col("doc_freq") >= min_df)
@@ -74,18 +68,22 @@ def text_logits(texts: DataFrame, model: DataFrame, key_cols: list[str]) -> Data
     """Log-odds z per text under a stored model table.
 
     z = intercept + sum(w x coef) with w the L2-normalised (1 + ln tf) x idf of the
-    text's known terms; z = intercept when the text has no known term. Output: key_cols, z.
+    text's known terms; z = intercept when the text has no known term. Each text also
+    emits one NULL term, so texts without a known term still reach the aggregate.
+    Output: key_cols, z.
     """
     intercept = model.select(F.first("intercept").alias("_b"))
-    occ = with_term_frequencies(texts.select(*key_cols, "text_clean")).select(
-        *key_cols, F.explode_outer("tf_pairs").alias("_p")
+    terms = texts.select(
+        *key_cols,
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), ngram_terms(F.col("text_clean")))).alias("term"),
     )
-    terms = model.select(F.col("term").alias("_t"), "idf", "coef")
-    joined = occ.join(F.broadcast(terms), F.col("_p.term") == F.col("_t"), "left")
-    raw = (F.lit(1.0) + F.log(F.col("_p.tf"))) * F.col("idf")
-    sums = joined.groupBy(*key_cols).agg(
-        F.sum(raw * raw).alias("_ss"), F.sum(raw * F.col("coef")).alias("_dot")
+    weights = model.select("term", "idf", "coef")
+    known = terms.join(F.broadcast(weights), "term", "left").filter(F.col("idf").isNotNull() | F.col("term").isNull())
+    tf = known.groupBy(*key_cols, "term").agg(
+        F.count(F.lit(1)).alias("tf"), F.max("idf").alias("idf"), F.max("coef").alias("coef")
     )
+    raw = (F.lit(1.0) + F.log(F.col("tf"))) * F.col("idf")
+    sums = tf.groupBy(*key_cols).agg(F.sum(raw * raw).alias("_ss"), F.sum(raw * F.col("coef")).alias("_dot"))
     return sums.crossJoin(F.broadcast(intercept)).select(
         *key_cols,
         (F.col("_b") + F.coalesce(F.col("_dot") / F.sqrt("_ss"), F.lit(0.0))).alias("z"),
