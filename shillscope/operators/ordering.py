@@ -47,6 +47,40 @@ def sequential_ids(df: DataFrame, out_col: str = "seq") -> DataFrame:
     )
 
 
+def spread_in_source_order(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Split a scan with fewer than ``min_partitions`` tasks into contiguous, sorted
+    ranges of (file, row), so expensive per-row work runs in parallel while every task
+    still holds one stretch of stored order. Large inputs are returned untouched."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartitionByRange(min_partitions, SOURCE_FILE, SOURCE_ROW).sortWithinPartitions(SOURCE_FILE, SOURCE_ROW)
+
+
+def number_staged_rows(staged: DataFrame, out_col: str = "seq") -> DataFrame:
+    """Gapless zero-based position in stored order for a table read back from Parquet.
+
+    ``staged`` must have been written straight from tasks that each held stretches of
+    stored order (a scan, or ``spread_in_source_order``) and carry the scan position
+    columns. Each written file then holds runs of consecutive source rows, so a row's
+    position is its run's offset plus its row index inside the written file; only
+    three small columns are read to find the runs.
+    """
+    t = staged.select(
+        "*", F.col("_metadata.file_path").alias("_stg_file"), F.col("_metadata.row_index").alias("_stg_row")
+    )
+    runs = t.groupBy("_stg_file", SOURCE_FILE).agg(
+        F.min("_stg_row").alias("_run_stg0"), F.min(SOURCE_ROW).alias("_run_row0"), F.count(F.lit(1)).alias("_run_n")
+    )
+    # One row per written file and source file: small enough for one task.
+    order = Window.orderBy(SOURCE_FILE, "_run_row0").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_run_off", F.coalesce(F.sum("_run_n").over(order), F.lit(0)))
+    return (
+        t.join(offsets.select("_stg_file", SOURCE_FILE, "_run_stg0", "_run_off"), ["_stg_file", SOURCE_FILE])
+        .withColumn(out_col, F.col("_run_off") + F.col("_stg_row") - F.col("_run_stg0"))
+        .drop("_stg_file", "_stg_row", "_run_stg0", "_run_off")
+    )
+
+
 def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return (

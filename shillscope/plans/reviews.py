@@ -23,7 +23,8 @@ from shillscope.operators import temporal as tmp
 from shillscope.operators import text_model as tm
 from shillscope.operators.cleaning import clean_reviews, labeled_rows
 from shillscope.operators.metrics import classification_report, roc_auc
-from shillscope.sources.tables import export_csv, new_workspace, read_table, stage_table, table_path
+from shillscope.operators.ordering import number_staged_rows, spread_in_source_order
+from shillscope.sources.tables import SOURCE_FILE, SOURCE_ROW, export_csv, new_workspace, read_table, stage_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,31 @@ TEXT_MODEL = "text_model_terms"
 # ---------------------------------------------------------------- ingest
 
 
-def clean_feed(spark: SparkSession, data_dir: str, with_ids: bool = True) -> DataFrame:
-    return clean_reviews(read_table(spark, data_dir, FEED, with_position=with_ids), with_ids=with_ids)
+def clean_table(spark: SparkSession, data_dir: str, name: str, with_ids: bool = True, ws: str | None = None) -> DataFrame:
+    """Clean review rows of one input table.
+
+    With ids, the rows are cleaned once (spread over the cluster even when the input has
+    few splits), staged under the workspace ``ws`` and numbered in stored order from
+    the staged files, so the text work is never repeated.
+    """
+    if not with_ids:
+        return clean_reviews(read_table(spark, data_dir, name), with_ids=False)
+    ws = ws or new_workspace(spark, f"clean_{name}")
+    raw = spread_in_source_order(
+        read_table(spark, data_dir, name, with_position=True), spark.sparkContext.defaultParallelism
+    )
+    staged = stage_table(clean_reviews(raw, with_ids=False, keep_position=True), f"{ws}/{name}_clean_unnumbered")
+    numbered = number_staged_rows(staged, "_pos")
+    columns = [c for c in staged.columns if c not in (SOURCE_FILE, SOURCE_ROW)]
+    return numbered.select(F.format_string("r%07d", F.col("_pos")).alias("review_id"), *columns)
+
+
+def clean_feed(spark: SparkSession, data_dir: str, with_ids: bool = True, ws: str | None = None) -> DataFrame:
+    return clean_table(spark, data_dir, FEED, with_ids, ws)
 
 
-def clean_corpus(spark: SparkSession, data_dir: str, with_ids: bool = True) -> DataFrame:
-    return clean_reviews(read_table(spark, data_dir, CORPUS, with_position=with_ids), with_ids=with_ids)
+def clean_corpus(spark: SparkSession, data_dir: str, with_ids: bool = True, ws: str | None = None) -> DataFrame:
+    return clean_table(spark, data_dir, CORPUS, with_ids, ws)
 
 
 def review_summary_row(reviews: DataFrame, scores: DataFrame | None = None) -> DataFrame:
@@ -60,7 +80,7 @@ def review_summary_row(reviews: DataFrame, scores: DataFrame | None = None) -> D
 def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw review export into the standard review table and store it."""
     ws = new_workspace(spark, "ingest_review_feed")
-    clean = stage_table(clean_feed(spark, data_dir), f"{ws}/clean_reviews")
+    clean = stage_table(clean_feed(spark, data_dir, ws=ws), f"{ws}/clean_reviews")
     summary = review_summary_row(clean).first()
     log.info("clean reviews: %s rows, %s products, %s labelled", summary.reviews, summary.products, summary.labelled)
     return clean
@@ -69,7 +89,7 @@ def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the labelled fake-review corpus into the standard review table and store it."""
     ws = new_workspace(spark, "ingest_review_corpus")
-    return stage_table(clean_corpus(spark, data_dir), f"{ws}/clean_corpus")
+    return stage_table(clean_corpus(spark, data_dir, ws=ws), f"{ws}/clean_corpus")
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +340,7 @@ def score_products_with_stored_model(spark: SparkSession, data_dir: str, job: st
     """
     model = stored_text_model(spark, data_dir)
     ws = new_workspace(spark, job)
-    clean = stage_table(clean_feed(spark, data_dir), f"{ws}/clean_reviews")
+    clean = stage_table(clean_feed(spark, data_dir, ws=ws), f"{ws}/clean_reviews")
     scores = stage_table(tm.score_texts(clean, model), f"{ws}/review_scores")
     features = stage_table(tmp.product_features(clean), f"{ws}/product_features")
     text = text_scores_by_product(scores)

@@ -100,7 +100,7 @@ def fit_text_model(reviews: DataFrame, ws: str, seed: int = 42) -> DataFrame:
 def fit_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the fake-review text model on the labelled corpus."""
     ws = new_workspace(spark, "fit_text_classifier")
-    corpus = stage_table(rv.clean_corpus(spark, data_dir), f"{ws}/clean_corpus")
+    corpus = stage_table(rv.clean_corpus(spark, data_dir, ws=ws), f"{ws}/clean_corpus")
     return fit_text_model(corpus, ws)
 
 
@@ -174,7 +174,7 @@ def review_risk_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole review job with fitting: clean, fit and apply the text model, build features,
     fit the anomaly forest, fuse into hype scores; every stage is stored."""
     ws = new_workspace(spark, "review_risk_batch")
-    clean = stage_table(rv.clean_feed(spark, data_dir), f"{ws}/clean_reviews")
+    clean = stage_table(rv.clean_feed(spark, data_dir, ws=ws), f"{ws}/clean_reviews")
     model = fit_text_model(clean, ws)
     scores = stage_table(tm.score_texts(clean, model), f"{ws}/review_scores")
     features = stage_table(tmp.product_features(clean), f"{ws}/product_features")
