@@ -8,10 +8,13 @@ replays is the only shuffle before any report.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shillscope.operators import metrics as mt
+from shillscope.operators.attribution import row_permutations, sampled_shapley_batch
 from shillscope.operators import transactions as tx
 from shillscope.operators.reports import score_histogram
 from shillscope.operators.sequence import decayed_state
@@ -253,3 +256,49 @@ def card_decayed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = unique_txns(spark, data_dir).select("txn_id", "card_id", "Time", "Amount")
     out = decayed_state(txns, "card_id", ["Time", "txn_id"], F.col("Amount"), decay=0.5, readout=1.0)
     return out.select("txn_id", "card_id", "state")
+
+
+# Background rows and sampled feature orders per transaction for model-agnostic attributions.
+BACKGROUND_ROWS = 32
+ATTRIBUTION_ORDERS = 8
+
+
+def agnostic_attributions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Sampled Shapley values of the stored model's fraud probability for every transaction.
+
+    The model is treated as a black box on its feature values. The background is the
+    ``BACKGROUND_ROWS`` transactions with the smallest seeded key hash (a fixed-size,
+    reproducible sample); each transaction averages ``ATTRIBUTION_ORDERS`` feature orders
+    seeded by its key, evaluated for a whole Arrow batch at once.
+    """
+    model = stored_fraud_model(spark, data_dir)
+    txns = unique_txns(spark, data_dir)
+    values = model.feature_values(txns)
+    rows = txns.select("txn_id", F.array(*[values[f] for f in model.features]).alias("_x"))
+    background = np.array(
+        [r._x for r in rows.orderBy(F.xxhash64(F.lit(seed), "txn_id"), "txn_id").limit(BACKGROUND_ROWS).collect()]
+    )
+    center, scale, coef = (np.array(v) for v in (model.center, model.scale, model.coef))
+    intercept = model.intercept
+    names = model.features
+    d = len(names)
+
+    def predict(m: np.ndarray) -> np.ndarray:
+        return 1.0 / (1.0 + np.exp(-(intercept + ((m - center) / scale) @ coef)))
+
+    def explain(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), 500):
+                part = pdf.iloc[start : start + 500]
+                x = np.vstack(part["_x"].to_numpy())
+                keys = part["txn_id"].to_numpy()
+                phi = sampled_shapley_batch(x, background, predict, row_permutations(keys, ATTRIBUTION_ORDERS, d, seed))
+                yield pd.DataFrame(
+                    {
+                        "txn_id": np.repeat(keys, d),
+                        "feature": np.tile(np.array(names, dtype=object), len(part)),
+                        "attribution": phi.reshape(-1),
+                    }
+                )
+
+    return rows.mapInPandas(explain, "txn_id bigint, feature string, attribution double")

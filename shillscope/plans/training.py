@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shillscope.functions.numeric import round_half_even
 from shillscope.functions.text import heuristic_points
 from shillscope.operators import anomaly as an
+from shillscope.operators import attribution as at
 from shillscope.operators import classifiers as cl
 from shillscope.operators import fusion as fu
 from shillscope.operators import metrics as mt
@@ -190,29 +191,38 @@ def _fraud_feature_names(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in ("txn_id", "Class", "split", "label", "weight")]
 
 
+def scaled_fraud_vectors(
+    txns: DataFrame, stats: DataFrame, scale: dict[str, tuple[float, float]], names: list[str]
+) -> DataFrame:
+    """txn_id, label (NULL when unknown) and the scaled feature vector of transactions."""
+    feats = tx.transaction_features(txns, stats=stats)
+    scaled = feats.select(
+        "txn_id",
+        F.col("Class").cast("double").alias("label"),
+        *[
+            ((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(scale[c][0])) / F.lit(scale[c][1])).alias(c)
+            for c in names
+        ],
+    )
+    return cl.assemble(scaled, names).select("txn_id", "label", "features")
+
+
 def fraud_training_set(spark: SparkSession, data_dir: str, ws: str) -> tuple[DataFrame, list[str]]:
     """Split first, then derive features with train-only Amount statistics, scale with a
     train-fitted scaler (population std, constants divided by 1), assemble vectors and
-    attach balanced weights. Stores split, scaler and Amount statistics."""
-    labelled = unique_txns(spark, data_dir).filter(F.col("Class").isNotNull()).drop("card_id", "received_at")
+    attach balanced weights. Stores split, scaler, Amount statistics and feature order."""
+    txns = unique_txns(spark, data_dir).drop("card_id", "received_at")
+    labelled = txns.filter(F.col("Class").isNotNull())
     splits = stage_table(group_splits(labelled.select("txn_id", "Class"), "Class", "txn_id", SPLIT_FRACTIONS, "train"), f"{ws}/split")
-    rows = labelled.join(splits, "txn_id")
-    stats = tx.amount_stats(rows.filter(F.col("split") == "train"))
-    stats = stage_table(stats, f"{ws}/amount_stats")
-    feats = tx.transaction_features(rows.drop("split"), stats=stats).join(splits.select("txn_id", "split"), "txn_id")
-    names = _fraud_feature_names(feats)
-    filled = feats.select("txn_id", "Class", "split", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
-    scaler = tmp.scaler_stats(filled.filter(F.col("split") == "train"), names)
-    scaler = stage_table(scaler, f"{ws}/scaler")
-    st = {r.feature: (r.mean, r.scale) for r in scaler.collect()}
-    scaled = filled.select(
-        "txn_id",
-        F.col("Class").cast("double").alias("label"),
-        "split",
-        *[((F.col(c) - F.lit(st[c][0])) / F.lit(st[c][1])).alias(c) for c in names],
-    )
-    assembled = cl.assemble(scaled, names).select("txn_id", "label", "split", "features")
-    weighted = cl.balanced_weight_column(assembled, "label")
+    train_rows = labelled.join(splits.filter(F.col("split") == "train").select("txn_id"), "txn_id")
+    stats = stage_table(tx.amount_stats(train_rows), f"{ws}/amount_stats")
+    train_feats = tx.transaction_features(train_rows, stats=stats)
+    names = _fraud_feature_names(train_feats)
+    filled = train_feats.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+    scaler = stage_table(tmp.scaler_stats(filled, names), f"{ws}/scaler")
+    scale = {r.feature: (r.mean, r.scale) for r in scaler.collect()}
+    vectors = scaled_fraud_vectors(labelled, stats, scale, names).join(splits.select("txn_id", "split"), "txn_id")
+    weighted = cl.balanced_weight_column(vectors, "label")
     spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string").write.mode(
         "overwrite"
     ).parquet(f"{ws}/feature_order")
@@ -318,3 +328,28 @@ def fit_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return stage_table(out, f"{ws}/model_comparison")
+
+
+# Size of the forest fitted for attributions: path-dependent Shapley values cost
+# trees x leaves x depth^3 per row, so explanations use a smaller, shallower forest.
+EXPLAIN_TREES = 50
+EXPLAIN_DEPTH = 8
+
+
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path-dependent Shapley attributions of a fitted fraud forest for every transaction.
+
+    The forest is fitted on the train split like the deployed one (class-balanced, square
+    root of the features per split, seed 42) but with fewer, shallower trees, stored, and
+    read back as a node table that every task evaluates in NumPy.
+    """
+    ws = new_workspace(spark, "tree_attributions")
+    data, names = fraud_training_set(spark, data_dir, ws)
+    forest = cl.random_forest(trees=EXPLAIN_TREES, max_depth=EXPLAIN_DEPTH).fit(data.filter(F.col("split") == "train"))
+    forest.write().overwrite().save(f"{ws}/forest")
+    trees, base = at.forest_leaves(spark, f"{ws}/forest")
+    log.info("forest base value %.6f", base)
+    scale = {r.feature: (r.mean, r.scale) for r in spark.read.parquet(f"{ws}/scaler").collect()}
+    stats = spark.read.parquet(f"{ws}/amount_stats")
+    everyone = scaled_fraud_vectors(unique_txns(spark, data_dir).drop("card_id", "received_at"), stats, scale, names)
+    return at.tree_attributions(everyone, "txn_id", names, trees)
