@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shillscope.operators import metrics as mt
+from shillscope.operators import state_space as ss
 from shillscope.operators.attribution import row_permutations, sampled_shapley_batch
 from shillscope.operators import transactions as tx
 from shillscope.operators.reports import score_histogram
@@ -302,3 +303,24 @@ def agnostic_attributions(spark: SparkSession, data_dir: str, seed: int = 42) ->
                 )
 
     return rows.mapInPandas(explain, "txn_id bigint, feature string, attribution double")
+
+
+def score_state_space(spark: SparkSession, data_dir: str, seed: int = 42, blocks: int = 1) -> DataFrame:
+    """Fraud probability of every transaction under the state-space network, one step per row.
+
+    Inputs are the stored model's scaled features; the weights are the reproducible
+    ``seeded_weights`` for that input size (no trained weights ship), so the job checks
+    and times the inference path itself.
+    """
+    model = stored_fraud_model(spark, data_dir)
+    txns = unique_txns(spark, data_dir)
+    scaled = model.scaled_values(txns)
+    rows = txns.select("txn_id", F.array(*[scaled[f] for f in model.features]).alias("_x"))
+    weights = ss.seeded_weights(len(model.features), blocks=blocks, seed=seed)
+
+    def infer(batches):
+        for pdf in batches:
+            x = np.vstack(pdf["_x"].to_numpy())[:, None, :] if len(pdf) else np.zeros((0, 1, len(model.features)))
+            yield pd.DataFrame({"txn_id": pdf["txn_id"].to_numpy(), "fraud_proba": ss.forward(x, weights)})
+
+    return rows.mapInPandas(infer, "txn_id bigint, fraud_proba double")
