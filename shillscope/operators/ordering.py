@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from shillscope.sources.tables import SOURCE_FILE, SOURCE_ROW, checkpoint_root
 
-_PID = "_seq_pid"
-_MID = "_seq_mid"
+PID = "_seq_pid"
+MID = "_seq_mid"
+_PID = PID
+_MID = MID
 
 
 def sequential_ids(df: DataFrame, out_col: str = "seq") -> DataFrame:
@@ -81,7 +83,9 @@ def number_staged_rows(staged: DataFrame, out_col: str = "seq") -> DataFrame:
     )
 
 
-def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
+def sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, with partition id and in-partition
+    ordinal columns, checkpointed so later passes see the same partitions."""
     checkpoint_root(df.sparkSession)
     return (
         df.orderBy(*order)
@@ -97,7 +101,7 @@ def global_rank(df: DataFrame, order: list[Column], out_col: str = "rank") -> Da
     ``order`` must be a total order (end with a unique key) for the positions to be
     reproducible.
     """
-    ranked = _sorted_checkpoint(df, order)
+    ranked = sorted_checkpoint(df, order)
     per_part = ranked.groupBy(_PID).agg(F.min(_MID).alias("_p_mid0"), F.count(F.lit(1)).alias("_p_n"))
     # One row per sorted partition.
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +119,7 @@ def prefix_sums(df: DataFrame, order: list[Column], value_cols: list[str], suffi
     Rows are range-partitioned by the order; a window inside each sorted partition and a
     small table of partition totals give the running sums.
     """
-    ranked = _sorted_checkpoint(df, order)
+    ranked = sorted_checkpoint(df, order)
     totals = ranked.groupBy(_PID).agg(*[F.sum(c).alias(f"_p_{c}") for c in value_cols])
     w_parts = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -3,8 +3,11 @@
 h = decay x h + drive from h = 0, emitting readout x h after each update. With
 |decay| < 1 a row's state depends, to double precision, only on its last
 ``horizon`` predecessors (older terms are scaled by decay^horizon), so each row
-folds a bounded trailing frame instead of the whole history: the frame is a
-fixed-size window and no task ever holds an entity's whole history in memory.
+folds a bounded trailing frame instead of the whole history.
+
+Rows are range-partitioned by (entity, order), so one very active entity is split
+over many tasks; every partition also receives the last horizon - 1 rows of the
+partition before it, which is all a row at its start needs from earlier tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shillscope.operators.ordering import MID, PID, sorted_checkpoint
+
 
 def exact_horizon(decay: float, rel_eps: float = 2.0**-60) -> int:
     """Rows after which decay^rows falls below ``rel_eps`` (older terms are negligible)."""
@@ -35,7 +40,28 @@ def decayed_state(
 ) -> DataFrame:
     """Adds ``out_col``: readout x h after folding this row's drive into the entity's state."""
     horizon = exact_horizon(decay)
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(-(horizon - 1), 0)
-    frame = F.collect_list(F.coalesce(drive.cast("double"), F.lit(0.0))).over(w)
-    folded = F.aggregate(frame, F.lit(0.0), lambda h, x: F.lit(decay) * h + x)
-    return df.withColumn(out_col, F.lit(readout) * folded)
+    rows = df.withColumn("_drive", F.coalesce(drive.cast("double"), F.lit(0.0)))
+    ranked = sorted_checkpoint(rows, [F.asc(key), *[F.asc(c) for c in order]])
+    parts = ranked.groupBy(PID).agg(F.min(MID).alias("_mid0"), F.max(MID).alias("_mid1"), F.count(F.lit(1)).alias("_n"))
+    # One row per sorted partition: a small table.
+    before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    placed = ranked.join(F.broadcast(parts), PID).withColumn("_g", F.col("_start") + F.col(MID) - F.col("_mid0"))
+    # Rows within horizon - 1 of their partition's end are the only ones a later partition
+    # can need; each goes to every partition starting at most horizon - 1 rows after it.
+    near_end = placed.filter(F.col(MID) > F.col("_mid1") - F.lit(horizon - 1)).drop("_mid0", "_mid1", "_n", "_start")
+    starts = parts.select(F.col(PID).alias("_target"), F.col("_start").alias("_target_start"))
+    halo = (
+        near_end.join(
+            F.broadcast(starts),
+            (F.col("_target_start") > F.col("_g")) & (F.col("_target_start") - F.lit(horizon - 1) <= F.col("_g")),
+        )
+        .drop("_target_start")
+        .withColumn("_halo", F.lit(True))
+    )
+    own = placed.select(*near_end.columns).withColumn("_target", F.col(PID)).withColumn("_halo", F.lit(False))
+    both = own.unionByName(halo)
+    w = Window.partitionBy("_target", key).orderBy("_g").rowsBetween(-(horizon - 1), 0)
+    folded = F.aggregate(F.collect_list("_drive").over(w), F.lit(0.0), lambda h, x: F.lit(decay) * h + x)
+    out = both.withColumn(out_col, F.lit(readout) * folded).filter(~F.col("_halo"))
+    return out.drop("_drive", "_target", "_halo", "_g", PID, MID)

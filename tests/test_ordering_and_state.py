@@ -71,3 +71,20 @@ def test_isolation_forest_ranks_planted_outlier(spark):
     scores = an.score_isolation_forest(df, nodes, "product_id", feats, psi)
     worst = scores.orderBy("raw_score").first()
     assert worst.product_id == "outlier" and trees == 200
+
+
+def test_decayed_state_with_tiny_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        random.seed(9)
+        rows = [(i, i % 3, i, random.uniform(0, 10)) for i in range(200)]
+        df = spark.createDataFrame(rows, "txn_id long, card_id long, t long, a double")
+        got = {r.txn_id: r.state for r in decayed_state(df, "card_id", ["t", "txn_id"], F.col("a")).collect()}
+        for card in range(3):
+            h = 0.0
+            for tid, c, _, a in rows:
+                if c == card:
+                    h = 0.5 * h + a
+                    assert abs(got[tid] - h) <= 1e-9 * max(1.0, h)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
