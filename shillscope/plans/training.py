@@ -288,12 +288,14 @@ def fit_fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_fraud_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neural classifier (64 and 32 hidden units): validation log loss and ROC AUC."""
+    """The neural classifier (64 and 32 hidden units), early-stopped on the validation split:
+    validation size, log loss and ROC AUC."""
     ws = new_workspace(spark, "fit_fraud_mlp")
     data, names = fraud_training_set(spark, data_dir, ws)
-    model = cl.neural_classifier(len(names)).fit(data.filter(F.col("split") == "train"))
+    model, pred, _ = cl.fit_neural_early_stopped(
+        data.filter(F.col("split") == "train"), data.filter(F.col("split") == "validation"), len(names)
+    )
     model.write().overwrite().save(f"{ws}/network")
-    pred = cl.positive_probability(model.transform(data.filter(F.col("split") == "validation")))
     loss = mt.probability_log_loss(pred, "label", "proba")
     auc = mt.roc_auc(pred, "label", "proba")
     return loss.crossJoin(auc).select("n", F.col("log_loss").alias("val_log_loss"), F.col("roc_auc").alias("val_roc_auc"))
@@ -314,7 +316,7 @@ def fit_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fit(train)
     forest = cl.random_forest().fit(train)
     boosted = cl.boosted_trees("depth6").fit(train)
-    network = cl.neural_classifier(len(names)).fit(train)
+    network = cl.fit_neural_early_stopped(train, val, len(names))[0]
     forest.write().overwrite().save(f"{ws}/forest")
     network.write().overwrite().save(f"{ws}/network")
     parts = [
