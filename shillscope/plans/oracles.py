@@ -13,9 +13,12 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def _expand(text: str, parts: dict[str, str]) -> str:
-    for _ in range(3):
+    for _ in range(10):
+        before = text
         for name, body in parts.items():
             text = text.replace("{" + name + "}", body)
+        if text == before:
+            break
     return text
 
 
