@@ -88,6 +88,18 @@ def resolve_columns(df: DataFrame) -> tuple[DataFrame, dict[str, str | None]]:
     return renamed, chosen
 
 
+def keep_where(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated on ``df``'s own output.
+
+    A plain filter on a computed column is pushed below the projection that computes it
+    (and below any shuffle under that), so the expression runs twice, the first time
+    before the rows are spread. Exploding a zero-or-one element array keeps the test
+    above the projection, where the column is computed once.
+    """
+    flag = "_keep_row"
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(flag)).drop(flag)
+
+
 def clean_reviews(
     raw: DataFrame,
     min_text_length: int = MIN_TEXT_LENGTH,
@@ -141,7 +153,8 @@ def clean_reviews(
         label.alias("is_fake"),
         *[F.col(f"`{c}`").alias("category" if c == chosen["category"] else c) for c in extras],
         *position,
-    ).filter(F.length("text_clean") >= min_text_length)
+    )
+    core = keep_where(core, F.length("text_clean") >= min_text_length)
     extra_names = ["category" if c == chosen["category"] else c for c in extras]
 
     if not with_ids:
