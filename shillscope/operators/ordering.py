@@ -59,6 +59,15 @@ def spread_in_source_order(df: DataFrame, min_partitions: int) -> DataFrame:
     return df.repartitionByRange(min_partitions, SOURCE_FILE, SOURCE_ROW).sortWithinPartitions(SOURCE_FILE, SOURCE_ROW)
 
 
+def spread_small_scan(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin a scan with fewer than ``min_partitions`` tasks over that many, for
+    expensive per-row work whose result does not depend on stored order. Large inputs
+    are returned untouched."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def number_staged_rows(staged: DataFrame, out_col: str = "seq") -> DataFrame:
     """Gapless zero-based position in stored order for a table read back from Parquet.
 

@@ -23,7 +23,7 @@ from shillscope.operators import temporal as tmp
 from shillscope.operators import text_model as tm
 from shillscope.operators.cleaning import clean_reviews, labeled_rows
 from shillscope.operators.metrics import classification_report, roc_auc
-from shillscope.operators.ordering import number_staged_rows, spread_in_source_order
+from shillscope.operators.ordering import number_staged_rows, spread_in_source_order, spread_small_scan
 from shillscope.sources.tables import SOURCE_FILE, SOURCE_ROW, export_csv, new_workspace, read_table, stage_table, table_path
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,8 @@ def clean_table(spark: SparkSession, data_dir: str, name: str, with_ids: bool =
     the staged files, so the text work is never repeated.
     """
     if not with_ids:
-        return clean_reviews(read_table(spark, data_dir, name), with_ids=False)
+        raw = spread_small_scan(read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism)
+        return clean_reviews(raw, with_ids=False)
     ws = ws or new_workspace(spark, f"clean_{name}")
     raw = spread_in_source_order(
         read_table(spark, data_dir, name, with_position=True), spark.sparkContext.defaultParallelism
