@@ -372,7 +372,7 @@ def ranked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rp.ranked_products(fuse_hype_scores(spark, data_dir))
     ws = new_workspace(spark, "ranked_products")
     staged = stage_table(ranked, f"{ws}/ranked_products")
-    export_csv(staged.orderBy("rank").coalesce(1), f"{ws}/product_stats_csv")
+    export_csv(staged.orderBy("rank"), f"{ws}/product_stats_csv")
     return staged
 
 
@@ -381,7 +381,7 @@ def filter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     board = rp.filter_leaderboard(fuse_hype_scores(spark, data_dir))
     ws = new_workspace(spark, "filter_leaderboard")
     staged = stage_table(board, f"{ws}/leaderboard")
-    export_csv(staged.orderBy("position").coalesce(1), f"{ws}/leaderboard_csv")
+    export_csv(staged.orderBy("position"), f"{ws}/leaderboard_csv")
     return staged
 
 

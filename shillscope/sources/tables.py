@@ -72,7 +72,11 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write a report as headed UTF-8 CSV (one part file per task, in sort order)."""
+    """Write a report as headed UTF-8 CSV, one headed part file per task.
+
+    For a sorted frame the part files, read in name order, hold the rows in sort order,
+    so the report never has to pass through a single task.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)

@@ -88,3 +88,31 @@ def test_decayed_state_with_tiny_partitions(spark):
                     assert abs(got[tid] - h) <= 1e-9 * max(1.0, h)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_sorted_csv_export_keeps_order_across_parts(spark, tmp_path):
+    import csv
+    import glob
+
+    from shillscope.sources.tables import export_csv
+
+    random.seed(3)
+    rows = [(i, random.randint(0, 40), f"name, {i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, s int, label string").repartition(5)
+    # Keep the small sort in several partitions so the export writes several parts.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = export_csv(df.orderBy(F.desc("s"), F.asc("k")), str(tmp_path / "report"))
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(glob.glob(f"{out}/part-*.csv"))
+    assert len(parts) > 1
+    got = []
+    for part in parts:
+        with open(part, newline="", encoding="utf-8") as fh:
+            reader = csv.reader(fh)
+            assert next(reader) == ["k", "s", "label"]
+            got.extend((int(k), int(s), label) for k, s, label in reader)
+    assert got == sorted(rows, key=lambda r: (-r[1], r[0]))
