@@ -6,8 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shillscope.llm.attention_lm import score_report
 from shillscope.llm.byte_bpe import round_trip_report
+from shillscope.llm.decontaminate import contamination_report
+from shillscope.llm.near_duplicates import near_duplicate_report
 from shillscope.llm.quality_classifier import quality_report
+from shillscope.llm.repeated_passages import repeat_removal_report
 from shillscope.llm.repetition import repetition_report
 from shillscope.llm.secrets import secret_report
 from shillscope.llm.toxicity import toxicity_report
@@ -24,6 +28,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_report(read_table(spark, data_dir, "documents"))
 
 
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return repeat_removal_report(read_table(spark, data_dir, "documents"))
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under word counts and an attention model."""
+    return score_report(read_table(spark, data_dir, "documents"), rank_file())
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_report(read_table(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
