@@ -27,8 +27,6 @@ WINDOW = 50
 GRAM = 10
 #: Documents per minimiser from which its windows travel one by one, each to a bucket of its own.
 CROWDED = 1_000
-#: Minimisers or window places up to which they are sent to the documents instead of the reverse.
-BROADCAST_ITEMS = 4_000_000
 
 
 def minimisers(words: list[bytes], hashes: WordHash) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +124,13 @@ def first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield made(out)
 
 
-def repeated_windows(documents: DataFrame) -> DataFrame:
+def repeated_windows(texts: DataFrame) -> DataFrame:
     """doc_id and starts: the word positions of windows that a document with a smaller doc_id also has."""
-    checkpoint_root(documents.sparkSession)
-    marks = list_minimisers(documents).checkpoint()
+    marks = list_minimisers(texts).checkpoint()
     uses = marks.groupBy("bucket").agg(F.count("*").alias("uses")).filter("uses > 1")
     crowded = F.when(F.col("uses") > CROWDED, F.col("bucket"))
     shared = marks.join(uses, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("shared"), F.collect_list(crowded).alias("crowded"))
-    texts = documents.select("doc_id", "text").join(sent(shared, "shared"), "doc_id")
-    packed = texts.mapInArrow(pack_windows, PACKED).withColumn("key", F.xxhash64("packed"))
+    packed = texts.join(shared, "doc_id").mapInArrow(pack_windows, PACKED).withColumn("key", F.xxhash64("packed"))
 
     distinct = packed.groupBy("bucket", "key", "packed").agg(F.min("doc_id").alias("doc_id"))
     owners = distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(first_owners, OWNED)
@@ -144,22 +140,18 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
-def sent(rows: DataFrame, items: str) -> DataFrame:
-    """rows, stored, and broadcast if its arrays are few enough; else joined by shuffling."""
-    rows = rows.checkpoint()
-    size = rows.agg(F.sum(F.size(items))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_ITEMS else rows
-
-
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text: each text without its repeated passages.
 
     A word goes if it lies in a window of 50 words that a document with a smaller doc_id
     also has; all windows are judged on the texts as given. Kept words are joined by one
     space. Null and empty texts have no words; texts under 50 words lose none; repeats
-    within one text stay. Other columns are left out.
+    within one text stay. Other columns and rows without a doc_id are left out.
     """
-    joined = documents.select("doc_id", "text").join(sent(repeated_windows(documents), "starts"), "doc_id", "left")
+    checkpoint_root(documents.sparkSession)
+    # All joins read the texts in this form by doc_id, so that one shuffle of them serves all.
+    texts = documents.select("doc_id", "text").filter("doc_id is not null")
+    joined = texts.join(repeated_windows(texts), "doc_id", "left")
     schema = "doc_id long, n_words long, n_removed long, kept_text binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
