@@ -1,7 +1,7 @@
 """Text probability from a small causal self-attention model, beside smoothed word counts.
 
 The model reads subword ids in windows that overlap, so that each token is scored once
-and with context. A subword id is predicted as three digits, the later ones given the
+and with context. A subword id is predicted as four digits, the later ones given the
 earlier, which keeps the output layers small for a vocabulary of fifty thousand.
 
 Word counts cover the whole training side of the corpus. The commonest words are scored
@@ -30,8 +30,10 @@ from shillscope.sources.tables import checkpoint_root
 SAMPLE = 1_500
 #: Words whose counts every task holds; all others are joined.
 COMMON = 300_000
-WINDOW, FRESH, WIDTH, BASE = 32, 24, 16, 37
-START = BASE**3 - 1
+WINDOW, FRESH, WIDTH = 32, 24, 16
+#: A subword id is four digits to this base.
+DIGITS, BASE = 4, 15
+START = BASE**DIGITS - 1
 
 
 @lru_cache(maxsize=1)
@@ -59,22 +61,27 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, fresh
 
 
+def digits_of(ids: np.ndarray) -> list[np.ndarray]:
+    """The digits of each id, highest first."""
+    return [ids // BASE ** (DIGITS - 1 - i) % BASE for i in range(DIGITS)]
+
+
 class AttentionModel:
-    """One causal attention head between digit embeddings and three digit predictors."""
+    """One causal attention head between digit embeddings and digit predictors."""
 
     def __init__(self, seed: int = 5) -> None:
         r = np.random.default_rng(seed)
         normal = lambda *shape: r.normal(0, 0.1, shape).astype(np.float32)
-        self.p = {f"e{i}": normal(BASE, WIDTH) for i in range(3)} | {"place": normal(WINDOW, WIDTH)}
-        self.p |= {n: normal(WIDTH, WIDTH) * 2 for n in ("q", "k", "v", "o")} | {f"u{i}": normal(WIDTH, BASE) for i in range(3)}
-        self.p |= {f"b{i}": np.zeros((BASE**i, BASE), np.float32) for i in range(3)}
+        self.p = {f"e{i}": normal(BASE, WIDTH) for i in range(DIGITS)} | {"place": normal(WINDOW, WIDTH)}
+        self.p |= {n: normal(WIDTH, WIDTH) * 2 for n in ("q", "k", "v", "o")} | {f"u{i}": normal(WIDTH, BASE) for i in range(DIGITS)}
+        self.p |= {f"b{i}": np.zeros((BASE**i, BASE), np.float32) for i in range(DIGITS)}
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
     def attend(self, given: np.ndarray) -> dict:
         """What the model knows at each place of the windows, from the ids up to it."""
         p = self.p
-        digits = (given // BASE**2, given // BASE % BASE, given % BASE)
-        x = p["e0"][digits[0]] + p["e1"][digits[1]] + p["e2"][digits[2]] + p["place"]
+        digits = digits_of(given)
+        x = sum(p[f"e{i}"][d] for i, d in enumerate(digits)) + p["place"]
         q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
         a = np.exp(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + self.mask)
         a /= a.sum(-1, keepdims=True)
@@ -83,16 +90,19 @@ class AttentionModel:
 
     def predictors(self, target: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each digit of the targets: the row of its starting values, and the digit."""
-        high, both = target // BASE**2, target // BASE
-        return [(np.zeros_like(target), high), (high, both % BASE), (both, target % BASE)]
+        return [(target // BASE ** (DIGITS - i), digit) for i, digit in enumerate(digits_of(target))]
 
     def tabulate(self) -> None:
         """Work out once what each id contributes to embedding, query, key and value."""
-        p, ids = self.p, np.arange(BASE**3)
-        each = p["e0"][ids // BASE**2] + p["e1"][ids // BASE % BASE] + p["e2"][ids % BASE]
+        p = self.p
+        each = sum(p[f"e{i}"][d] for i, d in enumerate(digits_of(np.arange(BASE**DIGITS))))
         mix = np.hstack([np.eye(WIDTH, dtype=np.float32), p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"]])
         self.of_id, self.of_place = each @ mix, p["place"] @ mix
-        self.out = np.hstack([p[f"u{i}"] for i in range(3)])
+        self.out = np.hstack([p[f"u{i}"] for i in range(DIGITS)])
+        known = self.predictors(np.arange(BASE**DIGITS))
+        self.start_of = np.hstack([p[f"b{i}"][before] for i, (before, _) in enumerate(known)])
+        self.place_of = np.stack([i * BASE + digit for i, (_, digit) in enumerate(known)], 1)
+        self.digit_sums = np.repeat(np.eye(DIGITS, dtype=np.float32), BASE, 0)
 
     def log10(self, rows: np.ndarray, fresh: np.ndarray) -> np.ndarray:
         """log10 probability of the predictions that count, window by window."""
@@ -107,12 +117,10 @@ class AttentionModel:
         places = np.flatnonzero(fresh)
         h = (x + z @ self.p["o"]).reshape(-1, WIDTH)[places]
         target = rows[:, 1:].ravel()[places]
-        logits, at = h @ self.out, np.arange(len(places))
-        total = np.zeros(len(places), np.float32)
-        for i, (before, digit) in enumerate(self.predictors(target)):
-            part = logits[:, i * BASE : (i + 1) * BASE] + (self.p[f"b{i}"][before] if i else self.p["b0"])
-            total += part[at, digit]
-            total -= np.log(np.exp(part, out=part) @ np.ones(BASE, np.float32))
+        values = h @ self.out
+        values += self.start_of[target]
+        total = np.take_along_axis(values, self.place_of[target], 1).sum(1)
+        total -= np.log(np.exp(values, out=values) @ self.digit_sums).sum(1)
         return total / np.float32(math.log(10))
 
     def gradients(self, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -137,7 +145,7 @@ class AttentionModel:
             g[n] = flat(f["x"]).T @ flat(d)
             dx += d @ p[n].T
         g["place"] = dx.sum(0)
-        for i in range(3):
+        for i in range(DIGITS):
             g[f"e{i}"] = np.zeros_like(p[f"e{i}"])
             np.add.at(g[f"e{i}"], f["digits"][i].ravel(), flat(dx))
         return g
@@ -147,7 +155,7 @@ class AttentionModel:
         ids = np.concatenate([t for t in texts if len(t)] or [np.zeros(0, np.int64)])
         if not len(ids):
             return self
-        for i, (before, digit) in enumerate(((0 * ids, ids // BASE**2), (ids // BASE**2, ids // BASE % BASE), (ids // BASE, ids % BASE))):
+        for i, (before, digit) in enumerate(self.predictors(ids)):
             counts = np.full((BASE**i, BASE), 0.05)
             np.add.at(counts, (before, digit), 1)
             self.p[f"b{i}"][:] = np.log(counts / counts.sum(-1, keepdims=True))
@@ -162,7 +170,7 @@ class AttentionModel:
                 self.p[n] -= (rate * (m[n] / (1 - 0.9**step)) / (np.sqrt(v[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
         return self
 
-    def score(self, texts: list[np.ndarray], at_once: int = 64) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """log10 probability of each text; an empty one has 0."""
         if not hasattr(self, "of_id"):
             self.tabulate()
