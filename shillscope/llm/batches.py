@@ -33,6 +33,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def values_of(array: pa.Array) -> list:
+    """Python values of a column; number lists come as NumPy arrays, which is far cheaper."""
+    if not pa.types.is_list(array.type):
+        return array.to_pylist()
+    flat, ends = array.values.to_numpy(zero_copy_only=False), array.offsets.to_numpy()
+    return [None if gone else flat[a:b] for gone, a, b in zip(array.is_null().to_pylist(), ends[:-1], ends[1:])]
+
+
 def add_columns(df: DataFrame, column: str, added: T.StructType, start: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
     """df with columns worked out from ``column`` (text, binary or arrays), row by row.
 
@@ -50,7 +58,7 @@ def add_columns(df: DataFrame, column: str, added: T.StructType, start: Callable
         work = start()
         for batch in batches:
             for part in slices(batch, key) if not pa.types.is_list(batch.schema.field(key).type) else pieces(batch):
-                made = work(part.column(key).to_pylist())
+                made = work(values_of(part.column(key)))
                 arrays = [part.column(n) for n in names] + [pa.array(v, f.type) for v, f in zip(made, arrow)]
                 yield pa.RecordBatch.from_arrays(arrays, names + arrow.names)
 

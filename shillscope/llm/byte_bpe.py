@@ -142,7 +142,7 @@ def decode_column(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", t
 
     def start():
         decode = codec(ranks_path).decode
-        return lambda rows: [[decode(r or ()) for r in rows]]
+        return lambda rows: [[b"" if r is None else decode(r.tolist()) for r in rows]]
 
     return add_columns(encoded, ids, T.StructType([T.StructField(to, T.BinaryType())]), start)
 
