@@ -118,7 +118,7 @@ def product_features(reviews: DataFrame) -> DataFrame:
     w_order = _by_product().orderBy("day")
     flagged = (
         flag_burst_days(daily)
-        .withColumn("gap", F.datediff("day", F.lag("day").over(w_order)))
+        .withColumn("gap", F.datediff("day", F.lag("day").over(w_order)).cast("long"))
     )
     agg = flagged.groupBy("product_id").agg(
         F.sum("cnt").alias("total_reviews"),

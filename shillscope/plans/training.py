@@ -222,7 +222,7 @@ def fraud_training_set(spark: SparkSession, data_dir: str, ws: str) -> tuple[Dat
     scaler = stage_table(tmp.scaler_stats(filled, names), f"{ws}/scaler")
     scale = {r.feature: (r.mean, r.scale) for r in scaler.collect()}
     vectors = scaled_fraud_vectors(labelled, stats, scale, names).join(splits.select("txn_id", "split"), "txn_id")
-    weighted = cl.balanced_weight_column(vectors, "label")
+    weighted = cl.balanced_weight_column(vectors, "label", counted=vectors.filter("split = 'train'"))
     spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string").write.mode(
         "overwrite"
     ).parquet(f"{ws}/feature_order")
@@ -246,8 +246,8 @@ def _quality(pred: DataFrame, model: str, split: str) -> DataFrame:
 def fit_fraud_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced L2 logistic regression (C = 1) on all labelled, standardised transactions."""
     ws = new_workspace(spark, "fit_fraud_logistic")
-    labelled = unique_txns(spark, data_dir).filter(F.col("Class").isNotNull()).drop("card_id", "received_at")
-    feats = tx.transaction_features(labelled)
+    txns = unique_txns(spark, data_dir).drop("card_id", "received_at")
+    feats = tx.transaction_features(txns).filter(F.col("Class").isNotNull())  # Amount statistics cover all rows
     names = _fraud_feature_names(feats)
     filled = feats.select("txn_id", "Class", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
     scaler = stage_table(tmp.scaler_stats(filled, names), f"{ws}/scaler")

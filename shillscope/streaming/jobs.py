@@ -17,10 +17,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shillscope.functions.normalize import epoch_seconds_to_ntz
-from shillscope.functions.numeric import key_hash
 from shillscope.operators import transactions as tx
 from shillscope.operators.cleaning import clean_reviews
 from shillscope.operators.temporal import daily_counts
@@ -30,13 +28,12 @@ BATCH_COL = "_batch_id"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream one table's Parquet files of a folder, oldest first, with scan positions."""
+    """Stream one table, stored as one Parquet file or a folder of them, with scan positions."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
     )
     return stream.select(
         "*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.col("_metadata.row_index").alias(SOURCE_ROW)
@@ -60,17 +57,14 @@ def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 def latest_versions(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The newest row per key across all batch folders of a versioned sink."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], T.StructType([]))
+    versions = spark.read.parquet(path)
     newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), BATCH_COL).alias("_v"))
     return newest.select(*keys, "_v.*")
 
 
 def stream_review_id(file_col: Column, row_col: Column) -> Column:
     """A review id unique per input row: hash of the source file plus the row index."""
-    return F.format_string("s%08x-%d", key_hash(file_col), row_col)
+    return F.format_string("s%016x-%d", F.xxhash64(file_col), row_col)
 
 
 def ingest_review_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> DataFrame:
