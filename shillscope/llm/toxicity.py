@@ -87,7 +87,7 @@ FIXED = {w: (kind, 1.0) for kind, words in ((TARGET, TARGETS), (WILL, INTENT), (
 class Lexicon(dict):
     """Symbol, weight of each raw word; looked up once by its stem, then remembered."""
 
-    REMEMBERED = 400_000
+    REMEMBERED = 150_000
 
     def __init__(self, stems: dict[str, float]) -> None:
         super().__init__()
