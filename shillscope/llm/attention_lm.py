@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shillscope.llm.batches import slices
+from shillscope.llm.batches import map_texts, slices
 from shillscope.llm.byte_bpe import PATTERN, load_ranks
 from shillscope.sources.tables import checkpoint_root
 
@@ -214,7 +214,7 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str, sample:
     spark = documents.sparkSession
     checkpoint_root(spark)
     learned = documents.filter(training).select("doc_id", "text")
-    counts = learned.select("text").mapInArrow(count_words, "word binary, uses long").groupBy("word").agg(F.sum("uses").alias("known")).checkpoint()
+    counts = map_texts(learned.select("text"), count_words, "word binary, uses long").groupBy("word").agg(F.sum("uses").alias("known")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count("*")).first()
     floor = math.log10(total + distinct + 1)
     common = spark.sparkContext.broadcast({bytes(r["word"]): math.log10(r["known"] + 1) - floor for r in counts.orderBy(F.desc("known"), "word").limit(COMMON).collect()})
@@ -241,7 +241,7 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str, sample:
                 types = [pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    scored = documents.select("doc_id", "text").mapInArrow(score, SCORED).join(counts, "word", "left")
+    scored = map_texts(documents.select("doc_id", "text"), score, SCORED).join(counts, "word", "left")
     rare = F.col("uses") * (F.log10(F.coalesce("known", F.lit(0)) + 1) - F.lit(floor))
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),

@@ -12,6 +12,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 2048
+#: Rows that Spark sends to a Python worker at once, at most.
+SENT_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` for rows with long texts.
+
+    Spark's usual 10,000 rows a batch are tens of megabytes of text, held several times
+    over by executor and Python worker. The session's batch size is lowered to SENT_ROWS
+    and stays so, because the batches are only cut when the result is used.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= SENT_ROWS:
+        conf.set(BATCH_SETTING, str(SENT_ROWS))
+    return df.mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -62,7 +78,7 @@ def add_columns(df: DataFrame, column: str, added: T.StructType, start: Callable
                 arrays = [part.column(n) for n in names] + [pa.array(v, f.type) for v, f in zip(made, arrow)]
                 yield pa.RecordBatch.from_arrays(arrays, names + arrow.names)
 
-    return df.mapInArrow(run, schema)
+    return map_texts(df, run, schema)
 
 
 def pieces(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shillscope.llm.batches import add_columns, slices
+from shillscope.llm.batches import add_columns, map_texts, slices
 from shillscope.sources.tables import checkpoint_root
 
 #: Labelled texts that are learned from, at most.
@@ -200,7 +200,7 @@ def learn_stems(rows: DataFrame, fewest_texts: int = 5, least_ratio: float = 4.0
     longer stem explains a shorter one, only the longer is kept.
     """
     only = lambda column, toxic: F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
-    counts = rows.mapInArrow(count_stems, COUNTED).groupBy("stem")
+    counts = map_texts(rows, count_stems, COUNTED).groupBy("stem")
     counts = counts.agg(only("texts", True).alias("texts"), only("uses", True).alias("toxic"), only("uses", False).alias("clean"))
     counts = counts.filter(F.col("texts") >= fewest_texts)
     whole = counts.filter("stem = ''").first()
