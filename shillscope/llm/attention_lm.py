@@ -200,6 +200,25 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield made()
 
 
+def commonest(counts: DataFrame, most: int = COMMON) -> dict[bytes, int]:
+    """The words of the highest levels of frequency that together hold at most ``most`` words.
+
+    counts has word and known. Levels are an eighth of a doubling wide, so there are a few
+    hundred, whatever the corpus; no word is sorted and only the chosen ones are fetched.
+    """
+    level = F.floor(F.log2("known") * 8)
+    chosen = held = None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held = (held or 0) + row["count"]
+        if held > most:
+            break
+        chosen = row["level"]
+    if chosen is None:
+        return {}
+    words = counts.filter(level >= chosen).select("word", "known").toArrow()
+    return dict(zip(words["word"].to_pylist(), words["known"].to_pylist()))
+
+
 SCORED = "doc_id long, word binary, uses long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -217,7 +236,7 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str, sample:
     counts = map_texts(learned.select("text"), count_words, "word binary, uses long").groupBy("word").agg(F.sum("uses").alias("known")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count("*")).first()
     floor = math.log10(total + distinct + 1)
-    common = spark.sparkContext.broadcast({bytes(r["word"]): math.log10(r["known"] + 1) - floor for r in counts.orderBy(F.desc("known"), "word").limit(COMMON).collect()})
+    common = spark.sparkContext.broadcast({w: math.log10(n + 1) - floor for w, n in commonest(counts).items()})
 
     chosen = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = [r["text"] for r in learned.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text").collect()]
