@@ -1,16 +1,20 @@
 """Fake-review text model: n-gram vocabulary, TF-IDF, logistic regression, scoring.
 
 The fitted model is a plain table (term, doc_freq, idf, coef, intercept), at most
-``max_terms`` rows. Scoring never builds a document-term matrix: each text's
-terms are exploded in generated code, joined to the broadcast model table (which
-drops unknown terms inside the scan stage), counted per (text, term) and summed
-per text, with map-side partial aggregation before each shuffle.
+``max_terms`` rows. All terms of a text are in its row, so scoring needs no shuffle: each
+task looks up the terms of a whole Arrow batch of texts and sums them per row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shillscope.functions.numeric import round_half_even, sigmoid
 from shillscope.functions.text import ngram_terms
@@ -64,37 +68,74 @@ def _by(key: str) -> Window:
     return Window.partitionBy(key)
 
 
-def text_logits(texts: DataFrame, model: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Log-odds z per text under a stored model table.
+class TermTable:
+    """A stored text model as arrays, looked up for a whole batch of texts at once.
+
+    Words are numbered; a term of two words is found by the pair of their numbers.
+    """
+
+    def __init__(self, model: DataFrame) -> None:
+        rows = model.select("term", "idf", "coef", "intercept").toPandas()
+        self.intercept = float(rows["intercept"].iloc[0])
+        rows = rows.dropna(subset=["term"]).reset_index(drop=True)
+        parts = rows["term"].str.split(" ")
+        self.words = pa.array(sorted({w for p in parts for w in p}), pa.string())
+        number = {w: i for i, w in enumerate(self.words.to_pylist())}
+        # A single word is paired with the number after the last word.
+        codes = np.array([self.pair(number[p[0]], number[p[1]] if len(p) > 1 else len(number)) for p in parts], np.int64)
+        order = np.argsort(codes)
+        self.codes = codes[order]
+        self.idf, self.coef = rows["idf"].to_numpy(float)[order], rows["coef"].to_numpy(float)[order]
+
+    def pair(self, first, second):
+        return first * (len(self.words) + 1) + second
+
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        """z of each cleaned text."""
+        split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        n, tokens = len(texts), pc.list_flatten(split)
+        if not len(self.codes):
+            return np.full(n, self.intercept)
+        number = pc.fill_null(pc.index_in(tokens, self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        row = np.repeat(np.arange(n), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        single = number >= 0
+        double = single[:-1] & single[1:] & (row[:-1] == row[1:])
+        codes = np.r_[self.pair(number[single], len(self.words)), self.pair(number[:-1][double], number[1:][double])]
+        rows = np.r_[row[single], row[:-1][double]]
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[place] == codes
+        found, tf = np.unique(rows[known] * len(self.codes) + place[known], return_counts=True)
+        text, term = np.divmod(found, len(self.codes))
+        raw = (1 + np.log(tf)) * self.idf[term]
+        squares = np.bincount(text, raw * raw, n)
+        return self.intercept + np.bincount(text, raw * self.coef[term], n) / np.sqrt(np.where(squares > 0, squares, 1))
+
+
+def add_text_logits(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """texts with z, the log-odds of each ``text_clean`` under a stored model table.
 
     z = intercept + sum(w x coef) with w the L2-normalised (1 + ln tf) x idf of the
-    text's known terms; z = intercept when the text has no known term. Each text also
-    emits one NULL term, so texts without a known term still reach the aggregate.
-    Output: key_cols, z.
+    text's known terms; z = intercept when the text has no known term. Every row is scored
+    where it is; the model, at most ``MAX_TERMS`` rows, travels to the tasks.
     """
-    intercept = model.select(F.first("intercept").alias("_b"))
-    terms = texts.select(
-        *key_cols,
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), ngram_terms(F.col("text_clean")))).alias("term"),
-    )
-    weights = model.select("term", "idf", "coef")
-    known = terms.join(F.broadcast(weights), "term", "left").filter(F.col("idf").isNotNull() | F.col("term").isNull())
-    tf = known.groupBy(*key_cols, "term").agg(
-        F.count(F.lit(1)).alias("tf"), F.max("idf").alias("idf"), F.max("coef").alias("coef")
-    )
-    raw = (F.lit(1.0) + F.log(F.col("tf"))) * F.col("idf")
-    sums = tf.groupBy(*key_cols).agg(F.sum(raw * raw).alias("_ss"), F.sum(raw * F.col("coef")).alias("_dot"))
-    return sums.crossJoin(F.broadcast(intercept)).select(
-        *key_cols,
-        (F.col("_b") + F.coalesce(F.col("_dot") / F.sqrt("_ss"), F.lit(0.0))).alias("z"),
-    )
+    table = TermTable(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            z = pa.array(table.logits(batch.column("text_clean")), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, z], [*batch.schema.names, "z"])
+
+    return texts.mapInArrow(score, T.StructType([*texts.schema.fields, T.StructField("z", T.DoubleType())]))
+
+
+def add_fake_prob(reviews: DataFrame, model: DataFrame) -> DataFrame:
+    """reviews with fake_prob = sigmoid(z) rounded to 4 places."""
+    return add_text_logits(reviews, model).withColumn("fake_prob", round_half_even(sigmoid(F.col("z")), 4)).drop("z")
 
 
 def score_texts(reviews: DataFrame, model: DataFrame, key_cols: list[str] = ["review_id", "product_id"]) -> DataFrame:
-    """fake_prob = sigmoid(z) rounded to 4 places for every review."""
-    return text_logits(reviews, model, key_cols).select(
-        *key_cols, round_half_even(sigmoid(F.col("z")), 4).alias("fake_prob")
-    )
+    """The key columns and fake_prob of every review."""
+    return add_fake_prob(reviews.select(*key_cols, "text_clean"), model).drop("text_clean")
 
 
 def top_terms(model: DataFrame, k: int = 25) -> DataFrame:

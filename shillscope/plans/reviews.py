@@ -231,8 +231,8 @@ def score_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fake probability per product and the number of scored reviews."""
-    clean = clean_feed(spark, data_dir, with_ids=False).withColumn("review_id", F.monotonically_increasing_id())
-    return text_scores_by_product(tm.score_texts(clean, stored_text_model(spark, data_dir)))
+    clean = clean_feed(spark, data_dir, with_ids=False)
+    return text_scores_by_product(tm.score_texts(clean, stored_text_model(spark, data_dir), ["product_id"]))
 
 
 def text_scores_by_product(scores: DataFrame) -> DataFrame:
@@ -244,12 +244,9 @@ def text_scores_by_product(scores: DataFrame) -> DataFrame:
 
 
 def reviews_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reviews with their fake probability (NULL when unscored)."""
-    clean = clean_feed(spark, data_dir)
-    scores = tm.score_texts(clean, stored_text_model(spark, data_dir), ["review_id"])
-    return clean.join(scores, "review_id", "left").select(
-        "review_id", "product_id", "reviewer_id", "rating", "date", "is_fake", "fake_prob"
-    )
+    """Clean reviews with their fake probability."""
+    columns = ["review_id", "product_id", "reviewer_id", "rating", "date", "is_fake"]
+    return tm.score_texts(clean_feed(spark, data_dir), stored_text_model(spark, data_dir), columns)
 
 
 def suspicious_reviews_top50(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -259,9 +256,8 @@ def suspicious_reviews_top50(spark: SparkSession, data_dir: str, k: int = 50) ->
     per-product top-k before the shuffle, so a product with a huge share of the
     reviews sends at most k rows per task.
     """
-    clean = clean_feed(spark, data_dir)
-    scores = tm.score_texts(clean, stored_text_model(spark, data_dir), ["review_id"])
-    scored = clean.filter(F.col("product_id").isNotNull()).join(scores, "review_id", "left")
+    clean = clean_feed(spark, data_dir).filter(F.col("product_id").isNotNull())
+    scored = tm.add_fake_prob(clean, stored_text_model(spark, data_dir))
     w = Window.partitionBy("product_id").orderBy(F.desc_nulls_last("fake_prob"), F.asc("review_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w))
@@ -307,9 +303,8 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled corpus rows with z, rounded fake_prob and the z > 0 verdict."""
-    texts = labelled_corpus(spark, data_dir)
-    z = tm.text_logits(texts, stored_text_model(spark, data_dir), ["review_id"])
-    return texts.select("review_id", "is_fake").join(z, "review_id").select(
+    texts = labelled_corpus(spark, data_dir).select("review_id", "is_fake", "text_clean")
+    return tm.add_text_logits(texts, stored_text_model(spark, data_dir)).select(
         "review_id",
         "is_fake",
         "z",

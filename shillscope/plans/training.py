@@ -80,8 +80,7 @@ def fit_text_model(reviews: DataFrame, ws: str, seed: int = 42) -> DataFrame:
     )
     table = stage_table(table, f"{ws}/text_model")
     if test is not None:
-        z = tm.text_logits(test, table, ["review_id"])
-        preds = test.select("review_id", "is_fake").join(z, "review_id").select(
+        preds = tm.add_text_logits(test.select("is_fake", "text_clean"), table).select(
             "is_fake",
             round_half_even(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z"))), 4).alias("fake_prob"),
             (F.col("z") > 0).cast("int").alias("pred"),

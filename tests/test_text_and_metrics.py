@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shillscope.operators import metrics as mt
@@ -51,6 +52,20 @@ def test_scores_match_brute_force(spark):
         assert abs(got[rid] - round(1 / (1 + math.exp(-z)), 4)) < 1e-12
 
 
+def test_texts_are_scored_without_a_shuffle(spark):
+    """Pairs of words never reach into the next text, and empty texts get the intercept."""
+    model = spark.createDataFrame(
+        [("good phone", 5, 2.0, 1.5, 0.5), ("phone", 9, 1.0, -1.0, 0.5)], "term string, doc_freq long, idf double, coef double, intercept double"
+    )
+    texts = [(1, "good"), (2, "phone"), (3, ""), (4, None), (5, "good phone good phone")]
+    scored = tm.add_text_logits(spark.createDataFrame(texts, "id int, text_clean string").coalesce(1), model)
+    got = {r.id: r.z for r in scored.collect()}
+    pair, single = (1 + math.log(2)) * 2.0, 1 + math.log(2)
+    both = 0.5 + (pair * 1.5 - single) / math.hypot(pair, single)
+    assert got == pytest.approx({1: 0.5, 2: -0.5, 3: 0.5, 4: 0.5, 5: both})
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_auc_and_confusion_worked_case(spark):
     df = spark.createDataFrame(
         [(0, 0.1), (0, 0.15), (1, 0.15), (1, 0.8), (0, 0.2)], "y int, p double"
