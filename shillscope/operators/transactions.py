@@ -198,7 +198,7 @@ def linear_attribution_array(df: DataFrame, model: LinearFraudModel, key: str =
     return joined.select(key, arr.alias("attributions"))
 
 
-REQUEST_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+REQUEST_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def request_rejection(amount: Column, txn_time: Column) -> Column:

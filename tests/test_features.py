@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shillscope.operators import temporal as tmp
+from shillscope.operators.transactions import request_rejection
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,10 @@ def test_trend_and_spikes(reviews):
 def test_rating_distribution_zero_filled(reviews):
     got = {(r.product_id, r.stars): r.n for r in tmp.rating_distribution(reviews).collect()}
     assert got[("B", 4)] == 1 and got[("B", 5)] == 0 and len(got) == 15
+
+
+def test_request_times_must_match_to_the_last_character(spark):
+    times = [("12:00:00", None), ("12:00:00\n", "bad_time"), ("24:00:00", "bad_time"), (None, "bad_time")]
+    df = spark.createDataFrame(times, "txn_time string, expected string")
+    for row in df.withColumn("got", request_rejection(F.lit(1.0), F.col("txn_time"))).collect():
+        assert row.got == row.expected
