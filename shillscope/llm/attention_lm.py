@@ -4,8 +4,11 @@ The model reads subword ids in windows that overlap, so that each token is score
 and with context. A subword id is predicted as four digits, the later ones given the
 earlier, which keeps the output layers small for a vocabulary of fifty thousand.
 
-Word counts cover the whole training side of the corpus. The commonest words are scored
-where the text is; only rarer ones travel to meet their counts.
+Word counts, subword counts and the model's weights come from the whole training side of
+the corpus. In each pass every task learns from all its texts, starting from the same
+weights, and the weighted mean of the changes becomes the next weights; only counts and
+weights reach the driver. The commonest words are scored where the text is; only rarer
+ones travel to meet their counts.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from functools import lru_cache
 
 import numpy as np
@@ -26,14 +30,19 @@ from shillscope.llm.batches import map_texts, slices
 from shillscope.llm.byte_bpe import PATTERN, load_ranks
 from shillscope.sources.tables import checkpoint_root
 
-#: Texts that the attention model is fitted on, at most.
-SAMPLE = 1_500
+#: Learning rate of each pass over all training texts.
+RATES = (0.01, 0.002)
+#: Windows a step, and steps that are worth a task of their own.
+BATCH, STEPS = 128, 200
+#: Weight changes are summed as whole multiples of 1 / PARTS, so that their order doesn't matter.
+PARTS = 1 << 24
 #: Words whose counts every task holds; all others are joined.
 COMMON = 300_000
 WINDOW, FRESH, WIDTH = 32, 24, 16
 #: A subword id is four digits to this base.
 DIGITS, BASE = 4, 15
 START = BASE**DIGITS - 1
+ONE_HOT = np.eye(BASE, dtype=np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -130,14 +139,15 @@ class AttentionModel:
         for i, (before, digit) in enumerate(self.predictors(rows[:, 1:])):
             d = np.exp(f["h"] @ p[f"u{i}"] + p[f"b{i}"][before])
             d /= d.sum(-1, keepdims=True)
-            np.put_along_axis(d, digit[..., None], np.take_along_axis(d, digit[..., None], -1) - 1, -1)
-            d /= digit.size
-            g[f"u{i}"], g[f"b{i}"] = flat(f["h"]).T @ flat(d), np.zeros_like(p[f"b{i}"])
-            np.add.at(g[f"b{i}"], before.ravel(), flat(d))
+            d -= ONE_HOT[digit]
+            d /= np.float32(digit.size)
+            g[f"u{i}"] = flat(f["h"]).T @ flat(d)
+            place = before.ravel()[:, None] * BASE + np.arange(BASE)
+            g[f"b{i}"] = np.bincount(place.ravel(), d.ravel(), p[f"b{i}"].size).reshape(-1, BASE).astype(np.float32)
             dh += d @ p[f"u{i}"].T
         dz = dh @ p["o"].T
         da = dz @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) / WIDTH**0.5
+        ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
         back = {"q": ds @ f["k"], "k": ds.transpose(0, 2, 1) @ f["q"], "v": f["a"].transpose(0, 2, 1) @ dz}
         g["o"] = flat(f["z"]).T @ flat(dh)
         dx = dh.copy()
@@ -146,29 +156,37 @@ class AttentionModel:
             dx += d @ p[n].T
         g["place"] = dx.sum(0)
         for i in range(DIGITS):
-            g[f"e{i}"] = np.zeros_like(p[f"e{i}"])
-            np.add.at(g[f"e{i}"], f["digits"][i].ravel(), flat(dx))
+            g[f"e{i}"] = flat(ONE_HOT[f["digits"][i]]).T @ flat(dx)
         return g
 
-    def fit(self, texts: list[np.ndarray], steps: int = 500, batch: int = 48, seed: int = 5) -> AttentionModel:
-        """Start the digit predictors from counts, then run Adam on random windows."""
-        ids = np.concatenate([t for t in texts if len(t)] or [np.zeros(0, np.int64)])
-        if not len(ids):
-            return self
-        for i, (before, digit) in enumerate(self.predictors(ids)):
+    def start_from(self, uses: np.ndarray) -> None:
+        """Set what the digit predictors start from, given how often each subword id occurs."""
+        for i, (before, digit) in enumerate(self.predictors(np.arange(BASE**DIGITS))):
             counts = np.full((BASE**i, BASE), 0.05)
-            np.add.at(counts, (before, digit), 1)
+            np.add.at(counts, (before, digit), uses)
             self.p[f"b{i}"][:] = np.log(counts / counts.sum(-1, keepdims=True))
-        rows = np.concatenate([windows(t)[0] for t in texts if len(t) > WINDOW] or [windows(ids)[0]])
-        r = np.random.default_rng(seed)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.p.values()])
+
+    def add(self, change: np.ndarray) -> None:
+        """Change all weights, given in the order of ``weights``."""
+        at = 0
+        for w in self.p.values():
+            w += change[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
+
+    def learn(self, batches: Iterator[np.ndarray], rate: float) -> int:
+        """One step of Adam for each batch of windows; returns how many windows there were."""
         m, v = ({n: np.zeros_like(w) for n, w in self.p.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            rate = 0.01 * (1 - step / (steps + 1))
-            for n, g in self.gradients(rows[r.integers(len(rows), size=batch)]).items():
+        seen = 0
+        for step, rows in enumerate(batches, 1):
+            seen += len(rows)
+            for n, g in self.gradients(rows).items():
                 m[n] += 0.1 * (g - m[n])
                 v[n] += 0.01 * (g * g - v[n])
                 self.p[n] -= (rate * (m[n] / (1 - 0.9**step)) / (np.sqrt(v[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        return self
+        return seen
 
     def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """log10 probability of each text; an empty one has 0."""
@@ -182,6 +200,94 @@ class AttentionModel:
         return sums[ends] - sums[ends - [len(t) for t in texts]]
 
 
+def encode_texts(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to subword ids of two bytes each; the other columns pass through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids = [subwords(t, ranks_path).astype(np.uint16).tobytes() for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learned"), pa.array(ids, pa.binary())], ["doc_id", "learned", "ids"])
+
+    return run
+
+
+def stored_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of the batches, with their texts' subword ids."""
+    for batch in batches:
+        for part in slices(batch, "ids"):
+            yield part, [np.frombuffer(b, np.uint16).astype(np.int64) for b in part.column("ids").to_pylist()]
+
+
+def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """place and value: each subword id and its uses; each text's start mark counts as one."""
+    uses = np.zeros(BASE**DIGITS, np.int64)
+    for _, texts in stored_ids(batches):
+        uses += np.bincount(np.concatenate(texts), minlength=len(uses))
+        uses[START] += len(texts)
+    yield places(uses)
+
+
+def places(values: np.ndarray) -> pa.RecordBatch:
+    """place and value of the values other than 0."""
+    at = np.flatnonzero(values)
+    return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(values[at], pa.int64())], ["place", "value"])
+
+
+def summed(made: DataFrame, size: int) -> np.ndarray:
+    """The values of all tasks, added up by place."""
+    table = made.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size, np.int64)
+    total[table["place"].to_numpy()] = table["value"].to_numpy()
+    return total
+
+
+def packed(texts: list[np.ndarray], r: np.random.Generator) -> np.ndarray:
+    """All texts in a row, each after a start mark, cut into windows in random order.
+
+    Each id is predicted once; the last window is filled up from the beginning.
+    """
+    ids = np.concatenate([part for t in texts for part in ([START], t)]).astype(np.int64)
+    count = max(1, math.ceil((len(ids) - 1) / WINDOW))
+    rows = np.lib.stride_tricks.sliding_window_view(np.resize(ids, count * WINDOW + 1), WINDOW + 1)[::WINDOW]
+    return rows[r.permutation(count)]
+
+
+def fit_model(encoded: DataFrame) -> AttentionModel:
+    """The model learned from all rows of ``encoded`` (ids).
+
+    A small corpus is read by fewer tasks and several times a pass, so that each task
+    takes enough steps.
+    """
+    model = AttentionModel()
+    uses = summed(encoded.mapInArrow(count_subwords, "place long, value long"), BASE**DIGITS)
+    if not uses.any():
+        return model
+    model.start_from(uses)
+    steps = math.ceil(int(uses.sum()) / WINDOW / BATCH)
+    repeats = math.ceil(STEPS / steps)
+    shared = encoded.coalesce(max(1, steps // STEPS))
+    size = len(model.weights())
+    for turn, rate in enumerate(RATES):
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            r, own = np.random.default_rng(turn), deepcopy(model)
+
+            def steps_of() -> Iterator[np.ndarray]:
+                for _, texts in stored_ids(batches):
+                    for _ in range(repeats):
+                        rows = packed(texts, r)
+                        yield from (rows[i : i + BATCH] for i in range(0, len(rows), BATCH))
+
+            seen = own.learn(steps_of(), rate)
+            change = np.rint((own.weights() - model.weights()).astype(np.float64) * PARTS).astype(np.int64)
+            yield places(np.r_[change * seen, seen])
+
+        total = summed(shared.mapInArrow(learn, "place long, value long"), size + 1)
+        model.add(total[:-1] / total[-1] / PARTS)
+    return model
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """word and uses: white-space words, A-Z in lower case, and one empty word per text for its end."""
     counts: Counter = Counter()
@@ -219,10 +325,10 @@ def commonest(counts: DataFrame, most: int = COMMON) -> dict[bytes, int]:
     return dict(zip(words["word"].to_pylist(), words["known"].to_pylist()))
 
 
-SCORED = "doc_id long, word binary, uses long, n_tokens long, n_known long, base_score double, score double"
+SCORED = "doc_id long, word binary, uses long, n_tokens long, n_known long, base_score double"
 
 
-def score_texts(documents: DataFrame, training: Column, ranks_path: str, sample: int = SAMPLE) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, ranks_path: str) -> DataFrame:
     """Per document: n_tokens, n_known, train_tokens, base_score and score.
 
     Learns from the rows that ``training`` holds for. base_score sums add-one smoothed
@@ -238,35 +344,43 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str, sample:
     floor = math.log10(total + distinct + 1)
     common = spark.sparkContext.broadcast({w: math.log10(n + 1) - floor for w, n in commonest(counts).items()})
 
-    chosen = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = [r["text"] for r in learned.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text").collect()]
-    model = AttentionModel().fit([subwords(t, ranks_path) for t in texts])
+    marked = documents.select("doc_id", F.coalesce(training, F.lit(False)).alias("learned"), "text")
+    encoded = map_texts(marked, encode_texts(ranks_path), "doc_id long, learned boolean, ids binary").checkpoint()
+    model = fit_model(encoded.filter("learned").select("ids"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in stored_ids(batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value = common.value.get
         for batch in batches:
             for part in slices(batch, "text"):
                 docs, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
                 rows = []
-                for doc, text, points in zip(docs, texts, model.score([subwords(t, ranks_path) for t in texts]).tolist()):
+                for doc, text in zip(docs, texts):
                     words = (text or "").encode().lower().split() + [b""]
                     values = list(map(value, words))
                     rare = Counter(w for w, x in zip(words, values) if x is None)
                     known = [x for x in values if x is not None]
                     # No word starts with a space, so this row meets no count and stays with its text.
-                    rows.append((doc, b" %d" % doc, 0, len(words), len(known), math.fsum(known), points))
-                    rows += [(doc, w, n, 0, 0, 0.0, 0.0) for w, n in rare.items()]
+                    rows.append((doc, b" %d" % doc, 0, len(words), len(known), math.fsum(known)))
+                    rows += [(doc, w, n, 0, 0, 0.0) for w, n in rare.items()]
                 names = [f.split()[0] for f in SCORED.split(", ")]
-                types = [pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2]
+                types = [pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    scored = map_texts(documents.select("doc_id", "text"), score, SCORED).join(counts, "word", "left")
+    scored = map_texts(documents.select("doc_id", "text"), count, SCORED).join(counts, "word", "left")
+    known = F.col("n_known") + F.when(F.col("known") > 0, F.col("uses")).otherwise(0)
     rare = F.col("uses") * (F.log10(F.coalesce("known", F.lit(0)) + 1) - F.lit(floor))
-    return scored.groupBy("doc_id").agg(
+    parts = scored.select("doc_id", "n_tokens", known.alias("n_known"), (F.col("base_score") + rare).alias("base_score"), F.lit(0.0).alias("score"))
+    none = [F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score")]
+    parts = parts.unionByName(encoded.select("doc_id", "ids").mapInArrow(score, "doc_id long, score double").select("doc_id", *none, "score"))
+    return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("known") > 0, F.col("uses")).otherwise(0)).alias("n_known"),
+        F.sum("n_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + rare).alias("base_score"),
+        F.sum("base_score").alias("base_score"),
         F.sum("score").alias("score"),
     )
 
