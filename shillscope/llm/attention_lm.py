@@ -41,7 +41,7 @@ COMMON = 300_000
 WINDOW, FRESH, WIDTH = 32, 24, 16
 #: A subword id is four digits to this base.
 DIGITS, BASE = 4, 15
-START = BASE**DIGITS - 1
+START, END = BASE**DIGITS - 1, BASE**DIGITS - 2
 ONE_HOT = np.eye(BASE, dtype=np.float32)
 
 
@@ -51,7 +51,8 @@ def tokenizer(ranks_path: str) -> tiktoken.Encoding:
 
 
 def subwords(text: str | None, ranks_path: str) -> np.ndarray:
-    return np.array(tokenizer(ranks_path).encode_ordinary(text or ""), np.int64)
+    """A text's subword ids and its end."""
+    return np.array([*tokenizer(ranks_path).encode_ordinary(text or ""), END], np.int64)
 
 
 def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +190,7 @@ class AttentionModel:
         return seen
 
     def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
-        """log10 probability of each text; an empty one has 0."""
+        """log10 probability of each text, given as ids up to its end."""
         if not hasattr(self, "of_id"):
             self.tabulate()
         made = [windows(t) for t in texts]
@@ -333,7 +334,7 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str) -> Data
 
     Learns from the rows that ``training`` holds for. base_score sums add-one smoothed
     log10 word frequencies, score is the attention model's log10 probability of the
-    text. Null and empty texts have one token, their end, and score 0; rows that repeat a
+    text and its end. Null and empty texts have one token, their end; rows that repeat a
     doc_id are added up; other columns are left out.
     """
     spark = documents.sparkSession
