@@ -22,7 +22,8 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 SENSITIVE = re.compile(r"(?ai:key|secret|token|passw|pwd|auth|bearer|credential|private|session|cookie|signature|salt|cert)")
 LOOK_BACK = 48
 AROUND = 256
@@ -65,7 +66,13 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_checksum=False)
 
     def __call__(self, text: str, start: int, end: int) -> float:
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+        reach = AROUND + end - start
+        ahead, behind = text[max(0, start - reach) : start], text[end : end + reach]
+        # A repeated key is as random as a single one: blank its copies, also those cut by the edge.
+        for part in {text[start:end], *text[start:end].split("=")}:
+            if len(part) >= SHORTEST:
+                ahead, behind = (side.replace(part, " " * len(part)) for side in (ahead, behind))
+        around = ahead[-AROUND:] + behind[:AROUND]
         before = len(self.compressor.compress(around.encode()))
         after = len(self.compressor.compress((around + text[start:end]).encode()))
         return (after - before) / (end - start)
