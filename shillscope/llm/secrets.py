@@ -26,6 +26,11 @@ SHORTEST = 16
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 SENSITIVE = re.compile(r"(?ai:key|secret|token|passw|pwd|auth|bearer|credential|private|session|cookie|signature|salt|cert)")
 LOOK_BACK = 48
+#: Between lines of one key: line breaks, real or escaped, with quotes and indentation.
+BETWEEN = r"""(?:\\[rn]|\+\s|[\s"',;#*>|]){0,48}"""
+BREAK = re.compile(rf"{BETWEEN}(?:[\r\n]|\\[rn]?){BETWEEN}")
+#: The last line of a key block, if too short to be a candidate.
+LAST_LINE = re.compile(rf"{BETWEEN}([A-Za-z0-9+/=]{{1,{SHORTEST - 1}}}){BETWEEN}-----END")
 AROUND = 256
 #: Marginal compressed bytes per character from which a string counts as random.
 NOVELTY = 0.6
@@ -79,15 +84,26 @@ class Novelty:
 
 
 def secret_spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
-    """All spans of one text: the fixed patterns, and incompressible strings they missed."""
+    """All spans of one text: the fixed patterns, and incompressible strings they missed.
+
+    A key-like string on the line after another one shares its sensitive context, so that
+    all lines of a long key are measured.
+    """
     spans = base_spans(text)
     covered = spans.copy()
+    last = None
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not key_like(m[0]) or any(s < end and start < e for s, _, e in covered):
+        if not key_like(m[0]):
+            continue
+        follows = last is not None and start - last <= LOOK_BACK and BREAK.fullmatch(text, last, start)
+        if not follows and not SENSITIVE.search(text, max(0, start - LOOK_BACK), start):
             continue
-        if SENSITIVE.search(text, max(0, start - LOOK_BACK), start) and novelty(text, start, end) >= NOVELTY:
+        last = end
+        if not any(s < end and start < e for s, _, e in covered) and novelty(text, start, end) >= NOVELTY:
             spans.append((start, 3, end))
+        if rest := LAST_LINE.match(text, end):
+            spans.append((rest.start(1), 3, rest.end(1)))
     return sorted(spans)
 
 
