@@ -16,6 +16,9 @@ from shillscope.llm.secrets import redact_secrets
 from shillscope.llm.toxicity import fit_toxicity, score_toxicity
 from shillscope.sources.tables import new_workspace, read_table, stage_table
 
+#: Percentage of shared five-word shingles from which documents count as near duplicates.
+ALIKE = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model doesn't reject."""
@@ -25,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
-    copies = find_near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+    copies = find_near_duplicates(docs, ALIKE).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -10,6 +10,8 @@ pairs to compare. Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,16 +22,25 @@ from shillscope.llm.batches import add_columns
 from shillscope.sources.tables import checkpoint_root
 
 SHINGLE = 5
-ALIKE = 85
 SKETCH = 24
-#: Of SKETCH values, sets that are 85 % alike share fewer than this once in ten million pairs.
-SHARED = 10
+#: Chance that two sets just as alike as asked share too little of their sketches.
+MISSED = 2e-7
 #: Ids up to which the documents still in play are picked by a broadcast.
 BROADCAST_IDS = 2_000_000
 
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
+def least_shared(alike: int) -> int:
+    """How many of SKETCH values two sets that are ``alike`` percent alike share, but for a chance of MISSED."""
+    p, below = alike / 100, 0.0
+    for shared in range(SKETCH):
+        below += math.comb(SKETCH, shared) * p**shared * (1 - p) ** (SKETCH - shared)
+        if below > MISSED:
+            return shared
+    return SKETCH
+
+
 class WordHash(dict):
     REMEMBERED = 250_000
 
@@ -104,32 +115,32 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are ALIKE percent alike or more."""
+def confirmed(pairs: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are ``alike`` percent alike or more."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").filter((100 + ALIKE) * shared >= ALIKE * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter((100 + alike) * shared >= alike * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
-def link_sets(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that tie together all sets that are alike; every set is distinct.
+def link_sets(sets: DataFrame, alike: int) -> DataFrame:
+    """Links (a, b) that tie together all sets that are ``alike`` percent alike; every set is distinct.
 
     Shared shingles are ordered rarest first after those no other set has. Only the first
-    n - 0.85 n + 1 places of a set can hold the first shingle it shares with a set so alike.
+    n - n * alike / 100 + 1 places of a set can hold the first shingle it shares with a set so alike.
     """
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
     ordered = each.join(common, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
     alone = F.col("n") - F.size("shared")
-    room = F.col("n") - F.ceil(F.col("n") * ALIKE / 100) + 1 - alone
+    room = F.col("n") - F.ceil(F.col("n") * alike / 100) + 1 - alone
     early = ordered.filter(room > 0).select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), room.cast("int"))))
     early = early.select("doc_id", "n", (F.col("alone") + F.col("pos")).alias("place"), F.col("col.shingle").alias("shingle")).checkpoint()
 
     # The set with the fewest words of its own is the likeliest original: try each set with one such first.
     hubs = early.groupBy("shingle").agg(F.min(F.struct("place", "doc_id")).alias("hub"))
     tried = early.join(hubs, "shingle").filter("hub.doc_id <> doc_id").groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    first = confirmed(tried.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")), sets).checkpoint()
+    first = confirmed(tried.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")), sets, alike).checkpoint()
 
     # Then all pairs that are still apart, from the side that isn't tied to the list's likeliest original.
     tied = components(first)
@@ -137,17 +148,17 @@ def link_sets(sets: DataFrame) -> DataFrame:
     top = at.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "component")).alias("hub")).select("shingle", F.col("hub.component").alias("main"))
     apart = at.join(top, "shingle").filter("component <> main")
     a, b = apart.alias("a"), at.alias("b")
-    can_match = (100 + ALIKE) * F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= ALIKE * (F.col("a.n") + F.col("b.n"))
+    can_match = (100 + alike) * F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= alike * (F.col("a.n") + F.col("b.n"))
     rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & can_match)
     rest = rest.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
-    return first.unionByName(confirmed(rest, sets))
+    return first.unionByName(confirmed(rest, sets, alike))
 
 
-def find_near_duplicates(documents: DataFrame) -> DataFrame:
+def find_near_duplicates(documents: DataFrame, alike: int) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked with.
 
-    Two documents are linked if their sets of five-word shingles are 85 percent alike or
-    more. A text of fewer words is one shingle; null and empty texts have none and stay
+    Two documents are linked if their sets of five-word shingles are ``alike``
+    percent alike or more. A text of fewer words is one shingle; null and empty texts have none and stay
     alone. Rows that repeat a doc_id get equal rows. Other columns are left out.
     """
     checkpoint_root(documents.sparkSession)
@@ -156,14 +167,14 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     kept = classes.select("doc_id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     lists = kept.groupBy("value").agg(F.count("*").alias("uses")).filter("uses > 1")
     overlap = kept.join(lists, "value").groupBy("doc_id", "size").count()
-    near = overlap.filter(F.col("count") * SKETCH >= F.col("size") * SHARED).select("doc_id").checkpoint()
+    near = overlap.filter(F.col("count") * SKETCH >= F.col("size") * least_shared(alike)).select("doc_id").checkpoint()
     few = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
     sets = shingle_sets(documents.select("doc_id", "text").join(few, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
-    grouped = components(link_sets(sets)).withColumnsRenamed({"doc_id": "first_id"})
+    grouped = components(link_sets(sets, alike)).withColumnsRenamed({"doc_id": "first_id"})
     members = sketched.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", F.col("doc_id").alias("first_id")), "set_key", "left")
     return members.join(grouped, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
 
-def near_duplicate_report(documents: DataFrame) -> DataFrame:
+def near_duplicate_report(documents: DataFrame, alike: int = 85) -> DataFrame:
     """Per document: its set size, its group, and whether it is the one that stays."""
-    return find_near_duplicates(documents).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return find_near_duplicates(documents, alike).withColumn("kept", F.col("doc_id") == F.col("component_id"))
