@@ -3,13 +3,13 @@
 Layers, per row sequence x of shape (steps, inputs):
 
 1. embed: x = GELU(LayerNorm(x W_e + b_e))
-2. per block: (u, gate) = halves of x W_in; delta = softplus(x W_d + b_d); B = x W_b; C = x W_c;
+2. per block: (u, gate) = halves of x W_in; delta = softplus(x W_d + b_d); B = x W_b + b_b; C = x W_c + b_c;
    decay[s] = mean_i exp(delta_i A[i, s]); drive = B * mean(u); h = decay * h + drive from
    h = 0 over the steps; y = C . h; x = LayerNorm(x + (y * SiLU(gate)) W_out);
    x = x + GELU(LayerNorm(x) W_1 + b_1) W_2 + b_2
 3. head: mean over steps, LayerNorm, Linear to 32, GELU, Linear to 1, sigmoid.
 
-LayerNorm uses epsilon 1e-5 and GELU the erf form, with erf from Abramowitz and
+LayerNorm uses epsilon 1e-5, a gain and a shift, and GELU the erf form, with erf from Abramowitz and
 Stegun 7.1.26 (absolute error below 1.5e-7). Weights are small (a few hundred
 thousand numbers) and travel to ``mapInPandas`` with the function; each Arrow batch
 runs as a handful of matrix products.
@@ -18,6 +18,7 @@ runs as a handful of matrix products.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 EPS = 1e-5
 
@@ -42,10 +43,53 @@ def softplus(v: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, v)
 
 
-def layer_norm(v: np.ndarray) -> np.ndarray:
+def layer_norm(v: np.ndarray, gain: np.ndarray, shift: np.ndarray) -> np.ndarray:
     mean = v.mean(axis=-1, keepdims=True)
     var = v.var(axis=-1, keepdims=True)
-    return (v - mean) / np.sqrt(var + EPS)
+    return (v - mean) / np.sqrt(var + EPS) * gain + shift
+
+
+#: Stored layers, and what ``forward`` calls their weight and bias.
+LAYERS = {
+    "embed": ("W_e", "b_e"),
+    "embed_norm": ("g_e", "s_e"),
+    "in": ("0.W_in", None),
+    "delta": ("0.W_d", "0.b_d"),
+    "b": ("0.W_b", "0.b_b"),
+    "c": ("0.W_c", "0.b_c"),
+    "a": ("0.A", None),
+    "out": ("0.W_out", None),
+    "scan_norm": ("0.g_s", "0.s_s"),
+    "mlp_norm": ("0.g_m", "0.s_m"),
+    "mlp1": ("0.W_1", "0.b_1"),
+    "mlp2": ("0.W_2", "0.b_2"),
+    "head_norm": ("g_h", "s_h"),
+    "head1": ("W_h1", "b_h1"),
+    "head2": ("W_h2", "b_h2"),
+}
+
+
+def load_weights(stored: DataFrame) -> dict[str, np.ndarray]:
+    """Weights of a stored one-block network: a table of layer, row, col and value.
+
+    row is the output unit and col the input unit; for the rates ``a`` they are inner unit
+    and state. A missing layer or weight is an error.
+    """
+    table = stored.select("layer", "row", "col", "value").toPandas()
+    found = dict(list(table.groupby("layer")))
+    w: dict[str, np.ndarray] = {"blocks": np.array(1)}
+    for layer, names in LAYERS.items():
+        for name, part in zip(names, ("weight", "bias")):
+            if name is None:
+                continue
+            if (t := found.get(f"{layer}.{part}")) is None:
+                raise ValueError(f"the stored network has no {layer}.{part}")
+            m = np.full((t["row"].max() + 1, t["col"].max() + 1), np.nan)
+            m[t["row"], t["col"]] = t["value"]
+            if np.isnan(m).any():
+                raise ValueError(f"the stored network lacks weights of {layer}.{part}")
+            w[name] = m[:, 0] if part == "bias" or layer.endswith("_norm") else m if layer == "a" else m.T
+    return w
 
 
 def seeded_weights(
@@ -58,12 +102,17 @@ def seeded_weights(
         return rng.normal(0.0, 1.0 / np.sqrt(a), size=(a, b))
 
     w: dict[str, np.ndarray] = {"W_e": lin(n_inputs, width), "b_e": np.zeros(width)}
+    for norm in ["e", "h"]:
+        w[f"g_{norm}"], w[f"s_{norm}"] = np.ones(width), np.zeros(width)
     for k in range(blocks):
         w[f"{k}.W_in"] = lin(width, 2 * inner)
         w[f"{k}.W_d"] = lin(width, inner)
         w[f"{k}.b_d"] = np.zeros(inner)
         w[f"{k}.W_b"] = lin(width, state)
         w[f"{k}.W_c"] = lin(width, state)
+        w[f"{k}.b_b"], w[f"{k}.b_c"] = np.zeros(state), np.zeros(state)
+        for norm in ["s", "m"]:
+            w[f"{k}.g_{norm}"], w[f"{k}.s_{norm}"] = np.ones(width), np.zeros(width)
         w[f"{k}.A"] = -np.tile(np.arange(1, state + 1, dtype=float), (inner, 1))
         w[f"{k}.W_out"] = lin(inner, width)
         w[f"{k}.W_1"] = lin(width, 4 * width)
@@ -80,14 +129,14 @@ def seeded_weights(
 
 def forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
     """Fraud probabilities for a batch of sequences ``x`` (rows, steps, inputs)."""
-    h = gelu(layer_norm(x @ w["W_e"] + w["b_e"]))
+    h = gelu(layer_norm(x @ w["W_e"] + w["b_e"], w["g_e"], w["s_e"]))
     for k in range(int(w["blocks"])):
         ug = h @ w[f"{k}.W_in"]
         inner = ug.shape[-1] // 2
         u, gate = ug[..., :inner], ug[..., inner:]
         delta = softplus(h @ w[f"{k}.W_d"] + w[f"{k}.b_d"])
-        b = h @ w[f"{k}.W_b"]
-        c = h @ w[f"{k}.W_c"]
+        b = h @ w[f"{k}.W_b"] + w[f"{k}.b_b"]
+        c = h @ w[f"{k}.W_c"] + w[f"{k}.b_c"]
         decay = np.exp(delta[..., :, None] * w[f"{k}.A"]).mean(axis=-2)
         drive = b * u.mean(axis=-1, keepdims=True)
         state = np.zeros(decay.shape[:1] + decay.shape[2:])
@@ -96,8 +145,8 @@ def forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
             state = decay[:, step] * state + drive[:, step]
             ys.append((c[:, step] * state).sum(axis=-1))
         y = np.stack(ys, axis=1)
-        h = layer_norm(h + (y[..., None] * silu(gate)) @ w[f"{k}.W_out"])
-        h = h + gelu(layer_norm(h) @ w[f"{k}.W_1"] + w[f"{k}.b_1"]) @ w[f"{k}.W_2"] + w[f"{k}.b_2"]
-    pooled = layer_norm(h.mean(axis=1))
+        h = layer_norm(h + (y[..., None] * silu(gate)) @ w[f"{k}.W_out"], w[f"{k}.g_s"], w[f"{k}.s_s"])
+        h = h + gelu(layer_norm(h, w[f"{k}.g_m"], w[f"{k}.s_m"]) @ w[f"{k}.W_1"] + w[f"{k}.b_1"]) @ w[f"{k}.W_2"] + w[f"{k}.b_2"]
+    pooled = layer_norm(h.mean(axis=1), w["g_h"], w["s_h"])
     z = gelu(pooled @ w["W_h1"] + w["b_h1"]) @ w["W_h2"] + w["b_h2"]
     return 1.0 / (1.0 + np.exp(-z[:, 0]))

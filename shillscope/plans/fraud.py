@@ -25,6 +25,7 @@ from shillscope.sources.tables import new_workspace, read_table, stage_table, ta
 TXNS = "card_txns"
 REQUESTS = "score_requests"
 FRAUD_MODEL = "fraud_model"
+SEQUENCE_MODEL = "sequence_model"
 
 
 def stored_fraud_model(spark: SparkSession, data_dir: str) -> tx.LinearFraudModel:
@@ -305,22 +306,22 @@ def agnostic_attributions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return rows.mapInPandas(explain, "txn_id bigint, feature string, attribution double")
 
 
-def score_state_space(spark: SparkSession, data_dir: str, seed: int = 42, blocks: int = 1) -> DataFrame:
-    """Fraud probability of every transaction under the state-space network, one step per row.
+def score_state_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every transaction under the stored state-space network, one step per row.
 
-    Inputs are the stored model's scaled features; the weights are the reproducible
-    ``seeded_weights`` for that input size (no trained weights ship), so the job checks
-    and times the inference path itself.
+    Inputs are the stored linear model's scaled features, in its order.
     """
     model = stored_fraud_model(spark, data_dir)
+    weights = ss.load_weights(read_table(spark, data_dir, SEQUENCE_MODEL))
     txns = unique_txns(spark, data_dir)
     scaled = model.scaled_values(txns)
     rows = txns.select("txn_id", F.array(*[scaled[f] for f in model.features]).alias("_x"))
-    weights = ss.seeded_weights(len(model.features), blocks=blocks, seed=seed)
 
     def infer(batches):
         for pdf in batches:
-            x = np.vstack(pdf["_x"].to_numpy())[:, None, :] if len(pdf) else np.zeros((0, 1, len(model.features)))
-            yield pd.DataFrame({"txn_id": pdf["txn_id"].to_numpy(), "fraud_proba": ss.forward(x, weights)})
+            for start in range(0, len(pdf), 500):
+                part = pdf.iloc[start : start + 500]
+                x = np.vstack(part["_x"].to_numpy())[:, None, :]
+                yield pd.DataFrame({"txn_id": part["txn_id"].to_numpy(), "fraud_proba": ss.forward(x, weights)})
 
     return rows.mapInPandas(infer, "txn_id bigint, fraud_proba double")

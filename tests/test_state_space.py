@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from shillscope.operators import state_space as ss
+from shillscope.plans import fraud
 
 
 def scalar_forward(seq, w):
@@ -58,3 +59,26 @@ def test_forward_matches_scalar_loop_and_is_batch_independent():
     for i in range(5):
         assert abs(got[i] - scalar_forward(x[i].tolist(), w)) < 1e-6
         assert abs(ss.forward(x[i : i + 1], wa)[0] - got[i]) < 1e-12
+
+
+def test_transactions_are_scored_with_the_stored_network(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/sequence_model.parquet").toPandas()
+    w = {n: t.pivot(index="row", columns="col", values="value").to_numpy() for n, t in stored.groupby("layer")}
+    layer = lambda n, v: w[f"{n}.weight"] @ v + (w[f"{n}.bias"][:, 0] if f"{n}.bias" in w else 0)
+    norm = lambda n, v: (v - v.mean()) / np.sqrt(v.var() + 1e-5) * w[f"{n}.weight"][:, 0] + w[f"{n}.bias"][:, 0]
+    gelu = lambda v: np.array([0.5 * a * (1 + math.erf(a / math.sqrt(2))) for a in v])
+
+    model, txns = fraud.stored_fraud_model(spark, sf001), fraud.unique_txns(spark, sf001)
+    scaled = model.scaled_values(txns)
+    inputs = txns.select("txn_id", *[scaled[f].alias(f"x{i}") for i, f in enumerate(model.features)]).orderBy("txn_id").limit(20)
+    got = {r["txn_id"]: r["fraud_proba"] for r in fraud.score_state_space(spark, sf001).collect()}
+    assert len(got) == txns.count()
+    for txn_id, *f in inputs.collect():
+        x = gelu(norm("embed_norm", layer("embed", np.array(f))))
+        u, gate = np.split(layer("in", x), 2)
+        # The state starts at 0, so its decay has no effect on a single step.
+        y = layer("c", x) @ (layer("b", x) * u.mean())
+        x = norm("scan_norm", x + layer("out", y * gate / (1 + np.exp(-gate))))
+        x = x + layer("mlp2", gelu(layer("mlp1", norm("mlp_norm", x))))
+        z = layer("head2", gelu(layer("head1", norm("head_norm", x))))[0]
+        assert abs(got[txn_id] - 1 / (1 + math.exp(-z))) < 1e-6
