@@ -331,22 +331,15 @@ def fit_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(out, f"{ws}/model_comparison")
 
 
-# Size of the forest fitted for attributions: path-dependent Shapley values cost
-# trees x leaves x depth^3 per row, so explanations use a smaller, shallower forest.
-EXPLAIN_TREES = 50
-EXPLAIN_DEPTH = 8
-
-
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path-dependent Shapley attributions of a fitted fraud forest for every transaction.
+    """Path-dependent Shapley attributions of the deployed fraud forest for every transaction.
 
-    The forest is fitted on the train split like the deployed one (class-balanced, square
-    root of the features per split, seed 42) but with fewer, shallower trees, stored, and
-    read back as a node table that every task evaluates in NumPy.
+    The forest is fitted on the train split, stored, and read back as a node table that
+    every task evaluates in NumPy.
     """
     ws = new_workspace(spark, "tree_attributions")
     data, names = fraud_training_set(spark, data_dir, ws)
-    forest = cl.random_forest(trees=EXPLAIN_TREES, max_depth=EXPLAIN_DEPTH).fit(data.filter(F.col("split") == "train"))
+    forest = cl.random_forest().fit(data.filter(F.col("split") == "train"))
     forest.write().overwrite().save(f"{ws}/forest")
     trees, base = at.forest_leaves(spark, f"{ws}/forest")
     log.info("forest base value %.6f", base)

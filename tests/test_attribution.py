@@ -74,3 +74,12 @@ def test_sampled_shapley_adds_up_and_is_exact_for_additive_models():
 
     phi = sampled_shapley_batch(x, background, sigmoid_model, row_permutations(np.arange(20), 4, 5, 42))
     assert np.allclose(phi.sum(axis=1), sigmoid_model(x) - sigmoid_model(background).mean())
+
+
+def test_attributions_explain_the_deployed_forest(spark, sf001):
+    from shillscope.plans import training
+
+    each = training.tree_attributions(spark, sf001).groupBy("txn_id").agg(F.sum("attribution").alias("total"))
+    rows = each.join(training.fit_fraud_forest(spark, sf001), "txn_id").toPandas()
+    # Attributions add up to the forest's probability minus one base value for all rows.
+    assert len(rows) > 100 and np.ptp(rows["fraud_proba"] - rows["total"]) < 1e-9
