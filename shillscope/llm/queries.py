@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shillscope.llm.attention_lm import score_report
 from shillscope.llm.byte_bpe import round_trip_report
 from shillscope.llm.decontaminate import contamination_report
+from shillscope.llm.manifest import manifest_report
 from shillscope.llm.near_duplicates import near_duplicate_report
 from shillscope.llm.quality_classifier import quality_report
 from shillscope.llm.repeated_passages import repeat_removal_report
@@ -66,3 +67,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is kept."""
     return repetition_report(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and inclusion proof of every document, and which ones a tampered copy would fail."""
+    return manifest_report(read_table(spark, data_dir, "documents"))
