@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shillscope.llm.attention_lm import score_report
 from shillscope.llm.byte_bpe import round_trip_report
 from shillscope.llm.decontaminate import contamination_report
+from shillscope.llm.lexical_search import rank_documents
 from shillscope.llm.manifest import manifest_report
 from shillscope.llm.near_duplicates import near_duplicate_report
 from shillscope.llm.quality_classifier import quality_report
@@ -16,6 +17,7 @@ from shillscope.llm.repeated_passages import repeat_removal_report
 from shillscope.llm.repetition import repetition_report
 from shillscope.llm.secrets import secret_report
 from shillscope.llm.toxicity import toxicity_report
+from shillscope.llm.vector_search import neighbour_report
 from shillscope.sources.tables import read_table
 
 
@@ -72,3 +74,13 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest and inclusion proof of every document, and which ones a tampered copy would fail."""
     return manifest_report(read_table(spark, data_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, among all."""
+    return neighbour_report(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest in words to each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
