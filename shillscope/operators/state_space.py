@@ -1,26 +1,38 @@
-"""Batch inference of a selective state-space fraud network with given weights.
+"""Inference of a stored selective state-space network over sequences of transactions.
 
-Layers, per row sequence x of shape (steps, inputs):
+For each step with inputs f:
 
-1. embed: x = GELU(LayerNorm(x W_e + b_e))
-2. per block: (u, gate) = halves of x W_in; delta = softplus(x W_d + b_d); B = x W_b + b_b; C = x W_c + b_c;
-   decay[s] = mean_i exp(delta_i A[i, s]); drive = B * mean(u); h = decay * h + drive from
-   h = 0 over the steps; y = C . h; x = LayerNorm(x + (y * SiLU(gate)) W_out);
-   x = x + GELU(LayerNorm(x) W_1 + b_1) W_2 + b_2
-3. head: mean over steps, LayerNorm, Linear to 32, GELU, Linear to 1, sigmoid.
+1. x = GELU(embed_norm(embed(f))); u and gate are the halves of in(x).
+2. The state h (from 0) becomes decay * h + drive, with decay = the mean over the inner units
+   of exp(softplus(delta(x)) * a), and drive = b(x) * mean(u). Neither depends on h.
+3. y = c(x) . h; x = scan_norm(x + out(y * SiLU(gate))); x = x + mlp2(GELU(mlp1(mlp_norm(x)))).
 
-LayerNorm uses epsilon 1e-5, a gain and a shift, and GELU the erf form, with erf from Abramowitz and
-Stegun 7.1.26 (absolute error below 1.5e-7). Weights are small (a few hundred
-thousand numbers) and travel to ``mapInPandas`` with the function; each Arrow batch
-runs as a handful of matrix products.
+The mean of x over a sequence gives its probability: sigmoid(head2(GELU(head1(head_norm(x))))).
+Layer norms use epsilon 1e-5, a gain and a shift. GELU has the erf form, with erf from
+Abramowitz and Stegun 7.1.26 (absolute error below 1.5e-7). The weights, some 75,000 numbers,
+travel to the tasks with the functions; each Arrow batch is a handful of matrix products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shillscope.operators.sequence import STATES, carried_states, matrix, number_arrays
 
 EPS = 1e-5
+#: Layers of the network; those marked so have no bias.
+LAYERS = {name: name not in ("in", "a", "out") for name in ("embed", "embed_norm", "in", "delta", "b", "c", "a", "out", "scan_norm", "mlp_norm", "mlp1", "mlp2", "head_norm", "head1", "head2")}
+#: Rows worked on at once; the decays take a few thousand numbers a row on the way.
+ROWS = 500
+
+Weights = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def erf(v: np.ndarray) -> np.ndarray:
@@ -35,118 +47,117 @@ def gelu(v: np.ndarray) -> np.ndarray:
     return 0.5 * v * (1.0 + erf(v / np.sqrt(2.0)))
 
 
-def silu(v: np.ndarray) -> np.ndarray:
-    return v / (1.0 + np.exp(-v))
+def load_weights(stored: DataFrame) -> Weights:
+    """Weight and bias of every layer, from a table of layer, row, col and value.
+
+    row is the output unit and col the input unit; for the rates ``a`` they are inner unit
+    and state. A missing layer or weight is an error.
+    """
+    found = dict(list(stored.select("layer", "row", "col", "value").toPandas().groupby("layer")))
+
+    def part(name: str) -> np.ndarray:
+        if (t := found.get(name)) is None:
+            raise ValueError(f"the stored network has no {name}")
+        m = np.full((t["row"].max() + 1, t["col"].max() + 1), np.nan)
+        m[t["row"], t["col"]] = t["value"]
+        if np.isnan(m).any():
+            raise ValueError(f"the stored network lacks weights of {name}")
+        return m
+
+    return {name: (part(f"{name}.weight"), part(f"{name}.bias")[:, 0] if biased else np.zeros(1)) for name, biased in LAYERS.items()}
 
 
-def softplus(v: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0.0, v)
+def linear(w: Weights, layer: str, x: np.ndarray) -> np.ndarray:
+    weight, bias = w[layer]
+    return x @ weight.T + bias
 
 
-def layer_norm(v: np.ndarray, gain: np.ndarray, shift: np.ndarray) -> np.ndarray:
-    mean = v.mean(axis=-1, keepdims=True)
-    var = v.var(axis=-1, keepdims=True)
-    return (v - mean) / np.sqrt(var + EPS) * gain + shift
+def norm(w: Weights, layer: str, x: np.ndarray) -> np.ndarray:
+    gain, shift = w[layer]
+    centred = x - x.mean(axis=-1, keepdims=True)
+    return centred / np.sqrt(x.var(axis=-1, keepdims=True) + EPS) * gain[:, 0] + shift
 
 
-#: Stored layers, and what ``forward`` calls their weight and bias.
-LAYERS = {
-    "embed": ("W_e", "b_e"),
-    "embed_norm": ("g_e", "s_e"),
-    "in": ("0.W_in", None),
-    "delta": ("0.W_d", "0.b_d"),
-    "b": ("0.W_b", "0.b_b"),
-    "c": ("0.W_c", "0.b_c"),
-    "a": ("0.A", None),
-    "out": ("0.W_out", None),
-    "scan_norm": ("0.g_s", "0.s_s"),
-    "mlp_norm": ("0.g_m", "0.s_m"),
-    "mlp1": ("0.W_1", "0.b_1"),
-    "mlp2": ("0.W_2", "0.b_2"),
-    "head_norm": ("g_h", "s_h"),
-    "head1": ("W_h1", "b_h1"),
-    "head2": ("W_h2", "b_h2"),
-}
+def embedded(w: Weights, f: np.ndarray) -> np.ndarray:
+    return gelu(norm(w, "embed_norm", linear(w, "embed", f)))
 
 
-def load_weights(stored: DataFrame) -> dict[str, np.ndarray]:
-    """Weights of a stored one-block network: a table of layer, row, col and value.
+def state_steps(w: Weights, f: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each row of inputs does to the state: decay and drive."""
+    x = embedded(w, f)
+    u = np.split(linear(w, "in", x), 2, axis=-1)[0]
+    delta = np.logaddexp(0.0, linear(w, "delta", x))
+    decay = np.exp(delta[:, :, None] * w["a"][0]).mean(axis=1)
+    return decay, linear(w, "b", x) * u.mean(axis=-1, keepdims=True)
 
-    row is the output unit and col the input unit; for the rates ``a`` they are inner unit
-    and state. A missing layer or weight is an error.
-    """
-    table = stored.select("layer", "row", "col", "value").toPandas()
-    found = dict(list(table.groupby("layer")))
-    w: dict[str, np.ndarray] = {"blocks": np.array(1)}
-    for layer, names in LAYERS.items():
-        for name, part in zip(names, ("weight", "bias")):
-            if name is None:
-                continue
-            if (t := found.get(f"{layer}.{part}")) is None:
-                raise ValueError(f"the stored network has no {layer}.{part}")
-            m = np.full((t["row"].max() + 1, t["col"].max() + 1), np.nan)
-            m[t["row"], t["col"]] = t["value"]
-            if np.isnan(m).any():
-                raise ValueError(f"the stored network lacks weights of {layer}.{part}")
-            w[name] = m[:, 0] if part == "bias" or layer.endswith("_norm") else m if layer == "a" else m.T
-    return w
-
-
-def seeded_weights(
-    n_inputs: int, width: int = 64, inner: int = 128, state: int = 16, blocks: int = 2, seed: int = 42
-) -> dict[str, np.ndarray]:
-    """Reproducible weights of the given shape (scaled normal draws)."""
-    rng = np.random.default_rng(seed)
-
-    def lin(a: int, b: int) -> np.ndarray:
-        return rng.normal(0.0, 1.0 / np.sqrt(a), size=(a, b))
-
-    w: dict[str, np.ndarray] = {"W_e": lin(n_inputs, width), "b_e": np.zeros(width)}
-    for norm in ["e", "h"]:
-        w[f"g_{norm}"], w[f"s_{norm}"] = np.ones(width), np.zeros(width)
-    for k in range(blocks):
-        w[f"{k}.W_in"] = lin(width, 2 * inner)
-        w[f"{k}.W_d"] = lin(width, inner)
-        w[f"{k}.b_d"] = np.zeros(inner)
-        w[f"{k}.W_b"] = lin(width, state)
-        w[f"{k}.W_c"] = lin(width, state)
-        w[f"{k}.b_b"], w[f"{k}.b_c"] = np.zeros(state), np.zeros(state)
-        for norm in ["s", "m"]:
-            w[f"{k}.g_{norm}"], w[f"{k}.s_{norm}"] = np.ones(width), np.zeros(width)
-        w[f"{k}.A"] = -np.tile(np.arange(1, state + 1, dtype=float), (inner, 1))
-        w[f"{k}.W_out"] = lin(inner, width)
-        w[f"{k}.W_1"] = lin(width, 4 * width)
-        w[f"{k}.b_1"] = np.zeros(4 * width)
-        w[f"{k}.W_2"] = lin(4 * width, width)
-        w[f"{k}.b_2"] = np.zeros(width)
-    w["W_h1"] = lin(width, 32)
-    w["b_h1"] = np.zeros(32)
-    w["W_h2"] = lin(32, 1)
-    w["b_h2"] = np.zeros(1)
-    w["blocks"] = np.array(blocks)
-    return w
-
-
-def forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    """Fraud probabilities for a batch of sequences ``x`` (rows, steps, inputs)."""
-    h = gelu(layer_norm(x @ w["W_e"] + w["b_e"], w["g_e"], w["s_e"]))
-    for k in range(int(w["blocks"])):
-        ug = h @ w[f"{k}.W_in"]
-        inner = ug.shape[-1] // 2
-        u, gate = ug[..., :inner], ug[..., inner:]
-        delta = softplus(h @ w[f"{k}.W_d"] + w[f"{k}.b_d"])
-        b = h @ w[f"{k}.W_b"] + w[f"{k}.b_b"]
-        c = h @ w[f"{k}.W_c"] + w[f"{k}.b_c"]
-        decay = np.exp(delta[..., :, None] * w[f"{k}.A"]).mean(axis=-2)
-        drive = b * u.mean(axis=-1, keepdims=True)
-        state = np.zeros(decay.shape[:1] + decay.shape[2:])
-        ys = []
-        for step in range(x.shape[1]):
-            state = decay[:, step] * state + drive[:, step]
-            ys.append((c[:, step] * state).sum(axis=-1))
-        y = np.stack(ys, axis=1)
-        h = layer_norm(h + (y[..., None] * silu(gate)) @ w[f"{k}.W_out"], w[f"{k}.g_s"], w[f"{k}.s_s"])
-        h = h + gelu(layer_norm(h, w[f"{k}.g_m"], w[f"{k}.s_m"]) @ w[f"{k}.W_1"] + w[f"{k}.b_1"]) @ w[f"{k}.W_2"] + w[f"{k}.b_2"]
-    pooled = layer_norm(h.mean(axis=1), w["g_h"], w["s_h"])
-    z = gelu(pooled @ w["W_h1"] + w["b_h1"]) @ w["W_h2"] + w["b_h2"]
+
+def step_outputs(w: Weights, f: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """The network's output for each row of inputs, given the state after it."""
+    x = embedded(w, f)
+    gate = np.split(linear(w, "in", x), 2, axis=-1)[1]
+    y = (linear(w, "c", x) * state).sum(axis=-1, keepdims=True)
+    x = norm(w, "scan_norm", x + linear(w, "out", y * gate / (1.0 + np.exp(-gate))))
+    return x + linear(w, "mlp2", gelu(linear(w, "mlp1", norm(w, "mlp_norm", x))))
+
+
+def probability(w: Weights, mean: np.ndarray) -> np.ndarray:
+    """Fraud probability from the mean output of each sequence."""
+    z = linear(w, "head2", gelu(linear(w, "head1", norm(w, "head_norm", mean))))
     return 1.0 / (1.0 + np.exp(-z[:, 0]))
+
+
+def score_steps(rows: DataFrame, key: str, w: Weights) -> DataFrame:
+    """key and fraud_proba of every row on its own, a sequence of one step with inputs ``x``."""
+
+    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for start in range(0, len(pdf), ROWS):
+                part = pdf.iloc[start : start + ROWS]
+                f = np.vstack(part["x"].to_numpy())
+                # The state starts at 0, so after one step it is the drive.
+                mean = step_outputs(w, f, state_steps(w, f)[1])
+                yield pd.DataFrame({key: part[key].to_numpy(), "fraud_proba": probability(w, mean)})
+
+    return rows.select(key, "x").mapInPandas(infer, f"{key} {rows.schema[key].dataType.simpleString()}, fraud_proba double")
+
+
+def score_sequences(rows: DataFrame, key: str, order: list[str], w: Weights) -> DataFrame:
+    """key, steps and fraud_proba: the network run over each key's rows in ``order``.
+
+    ``rows`` has the inputs as the number array ``x``. A key's rows may lie in many tasks:
+    the state passes between them, and their outputs are summed in parts.
+    """
+    kind = rows.schema[key].dataType.simpleString()
+
+    def steps(part: DataFrame) -> DataFrame:
+        names = part.columns
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, ROWS):
+                    piece = batch.slice(start, ROWS)
+                    made = state_steps(w, matrix(piece.column("x")))
+                    yield pa.RecordBatch.from_arrays([*piece.columns, *map(number_arrays, made)], [*names, "decay", "drive"])
+
+        return part.mapInArrow(run, T.StructType([*part.schema, T.StructField("decay", STATES), T.StructField("drive", STATES)]))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for start in range(0, len(pdf), ROWS):
+                part = pdf.iloc[start : start + ROWS]
+                out = pd.DataFrame(step_outputs(w, np.vstack(part["x"].to_numpy()), np.vstack(part["state"].to_numpy())))
+                keys = part[key].reset_index(drop=True)
+                total = out.groupby(keys).sum()
+                yield pd.DataFrame({key: total.index, "steps": out.groupby(keys).size().to_numpy(), "total": list(total.to_numpy())})
+
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({key: pdf[key], "steps": pdf["steps"], "fraud_proba": probability(w, np.vstack(pdf["mean"].to_numpy()))})
+
+    states = carried_states(rows.select(key, *order, "x"), key, order, steps).select(key, "x", "state")
+    parts = states.mapInPandas(sums, f"{key} {kind}, steps long, total array<double>")
+    width = w["out"][0].shape[0]
+    mean = F.array(*[F.sum(F.col("total")[i]) / F.sum("steps") for i in range(width)])
+    whole = parts.groupBy(key).agg(F.sum("steps").alias("steps"), mean.alias("mean"))
+    return whole.mapInPandas(heads, f"{key} {kind}, steps long, fraud_proba double")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,22 +307,27 @@ def agnostic_attributions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return rows.mapInPandas(explain, "txn_id bigint, feature string, attribution double")
 
 
-def score_state_space(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud probability of every transaction under the stored state-space network, one step per row.
-
-    Inputs are the stored linear model's scaled features, in its order.
-    """
-    model = stored_fraud_model(spark, data_dir)
-    weights = ss.load_weights(read_table(spark, data_dir, SEQUENCE_MODEL))
-    txns = unique_txns(spark, data_dir)
+def _network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """card_id, Time, txn_id and ``x``, the stored linear model's scaled features in its order."""
+    model, txns = stored_fraud_model(spark, data_dir), unique_txns(spark, data_dir)
     scaled = model.scaled_values(txns)
-    rows = txns.select("txn_id", F.array(*[scaled[f] for f in model.features]).alias("_x"))
+    return txns.select("card_id", "Time", "txn_id", F.array(*[scaled[f] for f in model.features]).alias("x"))
+
+
+def stored_network(spark: SparkSession, data_dir: str) -> ss.Weights:
+    path = table_path(data_dir, SEQUENCE_MODEL)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no stored network at {path}") from exc
+    return ss.load_weights(stored)
+
+
+def score_state_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every transaction on its own under the stored state-space network."""
+    return ss.score_steps(_network_inputs(spark, data_dir), "txn_id", stored_network(spark, data_dir))
 
-    def infer(batches):
-        for pdf in batches:
-            for start in range(0, len(pdf), 500):
-                part = pdf.iloc[start : start + 500]
-                x = np.vstack(part["_x"].to_numpy())[:, None, :]
-                yield pd.DataFrame({"txn_id": part["txn_id"].to_numpy(), "fraud_proba": ss.forward(x, weights)})
 
-    return rows.mapInPandas(infer, "txn_id bigint, fraud_proba double")
+def state_space_card_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every card: the stored network run over all its transactions in order."""
+    return ss.score_sequences(_network_inputs(spark, data_dir), "card_id", ["Time", "txn_id"], stored_network(spark, data_dir))

@@ -27,12 +27,16 @@ from shillscope.sources.tables import SOURCE_FILE, SOURCE_ROW
 BATCH_COL = "_batch_id"
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Files read in one micro-batch at most, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 256
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream one table, stored as one Parquet file or a folder of them, with scan positions."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
         .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
     )
     return stream.select(
@@ -140,12 +144,22 @@ EPOCH_SECONDS = 1725148800
 
 
 def txn_rate_stream(
-    spark: SparkSession, data_dir: str, out: str, checkpoint: str, lateness: str = "1 hour", width_seconds: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    checkpoint: str,
+    lateness: str = "1 hour",
+    width_seconds: int = 60,
+    disorder: str | None = None,
 ) -> DataFrame:
     """Counted transactions and rate per event-time minute; late rows excluded.
 
-    A row is late when it arrives more than ``lateness`` after its event time; the same
-    bound is the watermark, so window and deduplication state never outgrow it.
+    A row is late when it arrives more than ``lateness`` after its own event time, whatever
+    was read before it. Files may come in any order, so by default minutes and transaction
+    ids stay in the state: a countable row could still turn up for any of them. Where files
+    are known to come in order of arrival but for ``disorder`` (such as "10 minutes"), no
+    countable row can be older than the newest event by more than lateness and disorder
+    together, and older state is released.
     """
     txns = table_stream(spark, data_dir, "card_txns")
     event_ntz = F.timestamp_add("SECOND", F.col("Time"), F.lit(EPOCH).cast("timestamp_ntz"))
@@ -155,9 +169,10 @@ def txn_rate_stream(
         event_ntz.alias("event_ntz"),
         F.timestamp_seconds(F.lit(EPOCH_SECONDS) + F.col("Time")).alias("event_time"),
     ).filter(F.col("received_at") <= F.col("event_ntz") + F.expr(f"INTERVAL {lateness}"))
+    if disorder:
+        on_time = on_time.withWatermark("event_time", f"{lateness} {disorder}")
     counted = (
-        on_time.withWatermark("event_time", lateness)
-        .dropDuplicates(["txn_id", "event_time"])
+        on_time.dropDuplicates(["txn_id", "event_time"])
         .groupBy(F.window("event_time", f"{width_seconds} seconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(epoch_seconds_to_ntz(F.unix_seconds(F.col("w.start"))).alias("window_start"), "n")
@@ -165,4 +180,3 @@ def txn_rate_stream(
     run_available(counted.writeStream.outputMode("update").foreachBatch(versioned_sink(out)), checkpoint)
     latest = latest_versions(spark, out, ["window_start"], ["window_start", "n"])
     return latest.select("window_start", "n", (F.col("n") / float(width_seconds)).alias("rate_per_sec"))
-

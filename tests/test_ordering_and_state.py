@@ -73,6 +73,23 @@ def test_isolation_forest_ranks_planted_outlier(spark):
     assert worst.product_id == "outlier" and trees == 200
 
 
+def test_slow_decay_reaches_back_over_many_partitions(spark):
+    """One key over all partitions, whose state hardly fades, and one key beside it."""
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame([(i, "hot" if i else "a", 1.0) for i in range(4000)], "t long, card string, a double")
+        got = {r.t: r.state for r in decayed_state(df.repartition(5), "card", ["t"], F.col("a"), decay=0.9999, readout=2.0).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    h = 0.0
+    assert got[0] == 2.0
+    for t in range(1, 4000):
+        h = 0.9999 * h + 1.0
+        assert abs(got[t] - 2 * h) < 1e-9 * h
+
+
 def test_decayed_state_with_tiny_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:

@@ -1,84 +1,76 @@
-"""State-space inference equals a scalar loop over the same arithmetic."""
+"""State-space inference equals a plain loop over the stored network."""
 
+import itertools
 import math
 
 import numpy as np
+import pytest
 
-from shillscope.operators import state_space as ss
+from shillscope.operators.state_space import load_weights
 from shillscope.plans import fraud
 
 
-def scalar_forward(seq, w):
-    def ln(v):
-        m = sum(v) / len(v)
-        var = sum((a - m) ** 2 for a in v) / len(v)
-        return [(a - m) / math.sqrt(var + 1e-5) for a in v]
-
-    def gelu(a):
-        return 0.5 * a * (1 + math.erf(a / math.sqrt(2)))
-
-    def mat(v, m):
-        return [sum(v[i] * m[i][j] for i in range(len(v))) for j in range(len(m[0]))]
-
-    def add(a, b):
-        return [x + y for x, y in zip(a, b)]
-
-    hs = [[gelu(a) for a in ln(add(mat(x, w["W_e"]), w["b_e"]))] for x in seq]
-    for k in range(int(w["blocks"])):
-        state = None
-        new_hs = []
-        for h in hs:
-            ug = mat(h, w[f"{k}.W_in"])
-            inner = len(ug) // 2
-            u, gate = ug[:inner], ug[inner:]
-            delta = [math.log1p(math.exp(a)) for a in add(mat(h, w[f"{k}.W_d"]), w[f"{k}.b_d"])]
-            b, c = mat(h, w[f"{k}.W_b"]), mat(h, w[f"{k}.W_c"])
-            A = w[f"{k}.A"]
-            n_state = len(b)
-            decay = [sum(math.exp(delta[i] * A[i][s]) for i in range(inner)) / inner for s in range(n_state)]
-            mu = sum(u) / inner
-            state = [decay[s] * (state[s] if state else 0.0) + b[s] * mu for s in range(n_state)]
-            y = sum(c[s] * state[s] for s in range(n_state))
-            out = mat([y * g / (1 + math.exp(-g)) for g in gate], w[f"{k}.W_out"])
-            h2 = ln(add(h, out))
-            f = [gelu(a) for a in add(mat(ln(h2), w[f"{k}.W_1"]), w[f"{k}.b_1"])]
-            new_hs.append(add(h2, add(mat(f, w[f"{k}.W_2"]), w[f"{k}.b_2"])))
-        hs = new_hs
-    pooled = ln([sum(col) / len(hs) for col in zip(*hs)])
-    z = add(mat([gelu(a) for a in add(mat(pooled, w["W_h1"]), w["b_h1"])], w["W_h2"]), w["b_h2"])[0]
-    return 1 / (1 + math.exp(-z))
-
-
-def test_forward_matches_scalar_loop_and_is_batch_independent():
-    w = ss.seeded_weights(3, width=4, inner=6, state=2, blocks=2, seed=7)
-    w = {k: (v.tolist() if v.ndim else v) for k, v in w.items()}
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(5, 3, 3))
-    wa = {k: np.asarray(v) for k, v in w.items()}
-    got = ss.forward(x, wa)
-    for i in range(5):
-        assert abs(got[i] - scalar_forward(x[i].tolist(), w)) < 1e-6
-        assert abs(ss.forward(x[i : i + 1], wa)[0] - got[i]) < 1e-12
-
-
-def test_transactions_are_scored_with_the_stored_network(spark, sf001):
-    stored = spark.read.parquet(f"{sf001}/sequence_model.parquet").toPandas()
+def plain_network(spark, folder):
+    """Step outputs and head of the stored network, one transaction at a time."""
+    stored = spark.read.parquet(f"{folder}/sequence_model.parquet").toPandas()
     w = {n: t.pivot(index="row", columns="col", values="value").to_numpy() for n, t in stored.groupby("layer")}
     layer = lambda n, v: w[f"{n}.weight"] @ v + (w[f"{n}.bias"][:, 0] if f"{n}.bias" in w else 0)
     norm = lambda n, v: (v - v.mean()) / np.sqrt(v.var() + 1e-5) * w[f"{n}.weight"][:, 0] + w[f"{n}.bias"][:, 0]
     gelu = lambda v: np.array([0.5 * a * (1 + math.erf(a / math.sqrt(2))) for a in v])
 
-    model, txns = fraud.stored_fraud_model(spark, sf001), fraud.unique_txns(spark, sf001)
-    scaled = model.scaled_values(txns)
-    inputs = txns.select("txn_id", *[scaled[f].alias(f"x{i}") for i, f in enumerate(model.features)]).orderBy("txn_id").limit(20)
-    got = {r["txn_id"]: r["fraud_proba"] for r in fraud.score_state_space(spark, sf001).collect()}
-    assert len(got) == txns.count()
-    for txn_id, *f in inputs.collect():
+    def step(f, state):
         x = gelu(norm("embed_norm", layer("embed", np.array(f))))
         u, gate = np.split(layer("in", x), 2)
-        # The state starts at 0, so its decay has no effect on a single step.
-        y = layer("c", x) @ (layer("b", x) * u.mean())
-        x = norm("scan_norm", x + layer("out", y * gate / (1 + np.exp(-gate))))
-        x = x + layer("mlp2", gelu(layer("mlp1", norm("mlp_norm", x))))
-        z = layer("head2", gelu(layer("head1", norm("head_norm", x))))[0]
-        assert abs(got[txn_id] - 1 / (1 + math.exp(-z))) < 1e-6
+        delta = np.log1p(np.exp(layer("delta", x)))
+        state = np.exp(delta[:, None] * w["a.weight"]).mean(axis=0) * state + layer("b", x) * u.mean()
+        x = norm("scan_norm", x + layer("out", layer("c", x) @ state * gate / (1 + np.exp(-gate))))
+        return x + layer("mlp2", gelu(layer("mlp1", norm("mlp_norm", x)))), state
+
+    def head(mean):
+        return 1 / (1 + math.exp(-layer("head2", gelu(layer("head1", norm("head_norm", mean))))[0]))
+
+    return step, head
+
+
+def inputs_by_card(spark, folder):
+    rows = fraud._network_inputs(spark, folder).orderBy("card_id", "Time", "txn_id").collect()
+    return {card: [r["x"] for r in run] for card, run in itertools.groupby(rows, lambda r: r["card_id"])}
+
+
+@pytest.mark.parametrize("partitions", [1, 60])
+def test_cards_are_scored_over_their_whole_history(spark, sf001, partitions):
+    """With 60 partitions the active cards are spread over several tasks."""
+    step, head = plain_network(spark, sf001)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["card_id"]: (r["steps"], r["fraud_proba"]) for r in fraud.state_space_card_sequences(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    cards = inputs_by_card(spark, sf001)
+    assert {c: n for c, (n, _) in got.items()} == {c: len(x) for c, x in cards.items()}
+    longest = sorted(cards, key=lambda c: -len(cards[c]))
+    for card in longest[:4] + longest[-4:]:
+        state, total = np.zeros(16), 0
+        for f in cards[card]:
+            out, state = step(f, state)
+            total = total + out
+        assert abs(got[card][1] - head(total / len(cards[card]))) < 1e-6
+
+
+def test_a_missing_network_is_a_clear_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no stored network"):
+        fraud.stored_network(spark, str(tmp_path))
+    part = spark.createDataFrame([("embed.weight", 0, 0, 1.0)], "layer string, row int, col int, value double")
+    with pytest.raises(ValueError, match="embed.bias"):
+        load_weights(part)
+
+
+def test_transactions_are_scored_on_their_own(spark, sf001):
+    step, head = plain_network(spark, sf001)
+    got = {r["txn_id"]: r["fraud_proba"] for r in fraud.score_state_space(spark, sf001).collect()}
+    rows = fraud._network_inputs(spark, sf001)
+    assert len(got) == rows.count()
+    for row in rows.orderBy("txn_id").limit(20).collect():
+        assert abs(got[row["txn_id"]] - head(step(row["x"], np.zeros(16))[0])) < 1e-6
