@@ -29,9 +29,18 @@ def drop_replays(df: DataFrame, key: str = "txn_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def time_of_day(time_col: Column) -> Column:
-    """(Time mod 86400) / 86400 with a non-negative remainder."""
-    return F.pmod(time_col.cast("long"), F.lit(SECONDS_PER_DAY)) / F.lit(float(SECONDS_PER_DAY))
+def time_of_day(df: DataFrame, time: str = "Time") -> Column:
+    """(Time mod 86400) / 86400 with a non-negative remainder; 0.0 when ``df`` has no such column."""
+    if time not in df.columns:
+        return F.lit(0.0)
+    return F.pmod(F.col(time).cast("long"), F.lit(SECONDS_PER_DAY)) / F.lit(float(SECONDS_PER_DAY))
+
+
+def scaled_amount(df: DataFrame, mean: Column, std: Column, amount: str = "Amount") -> Column:
+    """(Amount - mean) / (std + 1e-6); 0.0 when ``df`` has no such column."""
+    if amount not in df.columns:
+        return F.lit(0.0)
+    return (F.col(amount) - mean) / (std + F.lit(1e-6))
 
 
 def control_columns(key: Column, seed: int = 42) -> dict[str, Column]:
@@ -58,7 +67,9 @@ def raw_feature_columns(df: DataFrame, key: str = "txn_id", target: str = "Class
 
 
 def amount_stats(df: DataFrame, amount: str = "Amount") -> DataFrame:
-    """One row: mean and sample std of the non-NULL amounts."""
+    """One row: mean and sample std of the non-NULL amounts; both NULL without such a column."""
+    if amount not in df.columns:
+        return df.agg(F.lit(None).cast("double").alias("amount_mean"), F.lit(None).cast("double").alias("amount_std"))
     return df.agg(F.avg(amount).alias("amount_mean"), F.stddev_samp(amount).alias("amount_std"))
 
 
@@ -80,8 +91,8 @@ def transaction_features(
         key,
         target,
         *[F.col(c) if c == "Time" else F.col(c).cast("double").alias(c) for c in raw],
-        ((F.col("Amount") - F.col("amount_mean")) / (F.col("amount_std") + F.lit(1e-6))).alias("amount_scaled"),
-        time_of_day(F.col("Time")).alias("time_mod_day"),
+        scaled_amount(df, F.col("amount_mean"), F.col("amount_std")).alias("amount_scaled"),
+        time_of_day(df).alias("time_mod_day"),
         *[col.alias(name) for name, col in ctrl.items()],
     )
 
@@ -122,8 +133,8 @@ class LinearFraudModel:
     def feature_values(self, df: DataFrame, key: str = "txn_id", seed: int = 42) -> dict[str, Column]:
         """Each model feature as a column, NULL -> 0.0, absent columns -> 0.0."""
         derived: dict[str, Column] = {
-            "amount_scaled": (F.col("Amount") - F.lit(self.amount_mean)) / F.lit(self.amount_std + 1e-6),
-            "time_mod_day": time_of_day(F.col("Time")),
+            "amount_scaled": scaled_amount(df, F.lit(self.amount_mean), F.lit(self.amount_std)),
+            "time_mod_day": time_of_day(df),
             **control_columns(F.col(key), seed),
         }
         out = {}

@@ -21,6 +21,7 @@ from shillscope.operators import transactions as tx
 from shillscope.operators.reports import score_histogram
 from shillscope.operators.sequence import decayed_state
 from shillscope.operators.splits import group_splits
+from shillscope.sources.csv_files import read_csv
 from shillscope.sources.tables import new_workspace, read_table, stage_table, table_path
 
 TXNS = "card_txns"
@@ -48,6 +49,24 @@ def score_card_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_table(scored_txns(spark, data_dir), f"{ws}/scored_txns")
 
 
+def score_uploaded_transactions(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """Score the transactions of a headed CSV upload at ``path`` with the stored model of ``data_dir``.
+
+    Columns are matched by name. Only txn_id is needed: a feature that the file can't supply
+    is 0.0 before scaling, as is an empty or unreadable field, and Class is NULL without one.
+    Rows that repeat a txn_id count once.
+    """
+    model, upload = stored_fraud_model(spark, data_dir), read_csv(spark, path)
+    if "txn_id" not in upload.columns:
+        raise ValueError(f"the upload at {path} has no column txn_id")
+    types = {"txn_id": "long", "Time": "long", "Class": "int"}
+    typed = upload.select([F.col(f"`{c}`").try_cast(types.get(c, "double")).alias(c) for c in upload.columns])
+    if "Class" not in typed.columns:
+        typed = typed.withColumn("Class", F.lit(None).cast("int"))
+    scored = tx.score_transactions(tx.drop_replays(typed.filter("txn_id IS NOT NULL")), model)
+    return scored.select("txn_id", "fraud_proba", "predicted_fraud", "Class")
+
+
 def evaluate_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and rates at 0.5 and 0.15, with the exact ROC AUC."""
     scored = scored_txns(spark, data_dir).filter(F.col("Class").isNotNull()).cache()

@@ -21,9 +21,10 @@ from shillscope.operators import fusion as fu
 from shillscope.operators import reports as rp
 from shillscope.operators import temporal as tmp
 from shillscope.operators import text_model as tm
-from shillscope.operators.cleaning import clean_reviews, labeled_rows
+from shillscope.operators.cleaning import clean_reviews, labeled_rows, normalize_header
 from shillscope.operators.metrics import classification_report, roc_auc
 from shillscope.operators.ordering import number_staged_rows, spread_in_source_order, spread_small_scan
+from shillscope.sources.csv_files import read_csv
 from shillscope.sources.tables import SOURCE_FILE, SOURCE_ROW, export_csv, new_workspace, read_table, stage_table, table_path
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,12 @@ def clean_table(spark: SparkSession, data_dir: str, name: str, with_ids: bool =
     raw = spread_in_source_order(
         read_table(spark, data_dir, name, with_position=True), spark.sparkContext.defaultParallelism
     )
-    staged = stage_table(clean_reviews(raw, with_ids=False, keep_position=True), f"{ws}/{name}_clean_unnumbered")
+    return numbered_reviews(raw, f"{ws}/{name}_clean_unnumbered")
+
+
+def numbered_reviews(raw: DataFrame, path: str) -> DataFrame:
+    """Clean reviews with ids in stored order, from raw rows with position columns; stored at ``path`` without ids."""
+    staged = stage_table(clean_reviews(raw, with_ids=False, keep_position=True), path)
     numbered = number_staged_rows(staged, "_pos")
     columns = [c for c in staged.columns if c not in (SOURCE_FILE, SOURCE_ROW)]
     return numbered.select(F.format_string("r%07d", F.col("_pos")).alias("review_id"), *columns)
@@ -87,6 +93,19 @@ def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
+def ingest_review_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Clean review exports delivered as headed CSV files at ``path``, in UTF-8 or Latin-1, and store them.
+
+    CSV has no types, so everything is read as text but the review time, which is a number of
+    seconds where its column is ``unixReviewTime``. Ids number the kept rows without a gap.
+    """
+    ws = new_workspace(spark, "ingest_review_exports")
+    raw = read_csv(spark, path)
+    typed = {c: F.col(f"`{c}`").try_cast("long") for c in raw.columns if normalize_header(c) == "unixreviewtime"}
+    placed = raw.withColumns(typed | {SOURCE_FILE: F.lit(""), SOURCE_ROW: F.monotonically_increasing_id()})
+    return stage_table(numbered_reviews(placed, f"{ws}/clean_unnumbered"), f"{ws}/clean_reviews")
+
+
 def ingest_review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the labelled fake-review corpus into the standard review table and store it."""
     ws = new_workspace(spark, "ingest_review_corpus")
