@@ -34,22 +34,27 @@ MODEL_FEATURES = [
 FEATURE_COLUMNS = ["product_id", "total_reviews", *MODEL_FEATURES]
 
 
-def daily_counts(reviews: DataFrame, with_sums: bool = False) -> DataFrame:
+DAILY_SUMS = ["cnt", "rating_sum", "rating_sq", "five_star"]
+
+
+def daily_counts(reviews: DataFrame, with_sums: bool = False, by: list[str] | None = None, sums: list[str] | None = None) -> DataFrame:
     """One row per (product_id, day) with at least one review: cnt and rating_mean.
 
     Reviews without a product are left out (grouping would otherwise form a NULL
     product). ``with_sums`` keeps the running sums later steps fuse into one pass:
-    rating_sum, rating_sq and five_star.
+    rating_sum, rating_sq and five_star. ``by`` splits a day's row by further columns, and
+    ``sums`` adds the sums of others.
     """
     r = F.col("rating")
     daily = (
         reviews.filter(F.col("product_id").isNotNull())
-        .groupBy("product_id", F.to_date("date").alias("day"))
+        .groupBy("product_id", F.to_date("date").alias("day"), *(by or []))
         .agg(
             F.count(F.lit(1)).alias("cnt"),
             F.sum(r).alias("rating_sum"),
             F.sum(r * r).alias("rating_sq"),
             F.count_if(r == 5.0).alias("five_star"),
+            *[F.sum(c).alias(c) for c in sums or []],
         )
         .withColumn("rating_mean", F.col("rating_sum") / F.col("cnt"))
     )
@@ -83,19 +88,23 @@ def burst_days(daily: DataFrame) -> DataFrame:
     return flag_burst_days(daily).filter("is_burst").select("product_id", "day", "cnt", "q75")
 
 
+def is_spike(factor: float = 1.5):
+    """Whether the trend chart marks a day: cnt > factor x q75, with no floor."""
+    return F.col("cnt") > F.lit(factor) * F.col("q75")
+
+
 def trend_spikes(daily: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Days the trend chart marks: cnt > factor x q75, with no floor."""
-    return (
-        with_q75(daily)
-        .filter(F.col("cnt") > F.lit(factor) * F.col("q75"))
-        .select("product_id", "day", "cnt", "q75")
-    )
+    """The days that the trend chart marks."""
+    return with_q75(daily).filter(is_spike(factor)).select("product_id", "day", "cnt", "q75")
 
 
 def review_trend(daily: DataFrame, rows: int = 7) -> DataFrame:
     """Daily cnt with its mean over this and up to rows-1 preceding active days."""
-    w = _by_product().orderBy("day").rowsBetween(-(rows - 1), 0)
-    return daily.select("product_id", "day", "cnt", F.avg("cnt").over(w).alias("rolling_mean"))
+    return daily.select("product_id", "day", "cnt", rolling_mean(rows).alias("rolling_mean"))
+
+
+def rolling_mean(rows: int = 7):
+    return F.avg("cnt").over(_by_product().orderBy("day").rowsBetween(-(rows - 1), 0))
 
 
 def burst_stats(daily: DataFrame) -> DataFrame:
@@ -112,9 +121,15 @@ def product_features(reviews: DataFrame) -> DataFrame:
     """The product feature table: volume, spread, velocity, bursts, gaps and rating mix.
 
     Two shuffles in all: reviews to (product, day), then the daily table to product.
+    """
+    return daily_features(daily_counts(reviews, with_sums=True))
+
+
+def daily_features(daily: DataFrame) -> DataFrame:
+    """The product feature table from daily rows with their sums.
+
     Standard deviations of counts and gaps come from exact integer sums.
     """
-    daily = daily_counts(reviews, with_sums=True)
     w_order = _by_product().orderBy("day")
     flagged = (
         flag_burst_days(daily)

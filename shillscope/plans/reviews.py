@@ -22,6 +22,7 @@ from shillscope.operators import reports as rp
 from shillscope.operators import temporal as tmp
 from shillscope.operators import text_model as tm
 from shillscope.operators.cleaning import clean_reviews, labeled_rows, normalize_header
+from shillscope.operators.graph import connected_components
 from shillscope.operators.metrics import classification_report, roc_auc
 from shillscope.operators.ordering import number_staged_rows, spread_in_source_order, spread_small_scan
 from shillscope.sources.csv_files import read_csv
@@ -376,6 +377,58 @@ def review_scoring_with_stored_models(spark: SparkSession, data_dir: str) -> Dat
     return score_products_with_stored_model(spark, data_dir, "review_scoring_with_stored_models")
 
 
+#: From when on reviews count as new in the alert list of changed risk levels.
+CHANGES_SINCE = "2024-07-01 00:00:00"
+
+
+def risk_level_changes(spark: SparkSession, data_dir: str, since: str = CHANGES_SINCE) -> DataFrame:
+    """Products whose risk level has changed since an earlier time, or that are new since.
+
+    The crawl time decides what was known then. Reviews are cleaned and scored once and summed
+    up by product, day and whether they are new; both states are then worked out from those sums.
+    """
+    ws = new_workspace(spark, "risk_level_changes")
+    clean = clean_feed(spark, data_dir, with_ids=False).withColumn("is_new", F.col("crawled_at") >= F.lit(since).cast("timestamp_ntz"))
+    scored = tm.add_fake_prob(clean, stored_text_model(spark, data_dir))
+    sums = stage_table(tmp.daily_counts(scored, with_sums=True, by=["is_new"], sums=["fake_prob"]), f"{ws}/daily_sums")
+
+    def levels(rows: DataFrame, when: str) -> DataFrame:
+        daily = rows.groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in tmp.DAILY_SUMS])
+        text = rows.groupBy("product_id").agg((F.sum("fake_prob") / F.sum("cnt")).alias("text_score"))
+        scores = fu.fuse_signals(text, fu.standin_anomaly_scores(text), tmp.daily_features(daily))
+        return scores.select("product_id", F.col("risk_level").alias(f"level_{when}"), F.col("hype_score").alias(f"score_{when}"))
+
+    # Sums over the same reviews can differ in their last digits, so products without new ones are left out first.
+    new = sums.filter("is_new").groupBy("product_id").agg(F.sum("cnt").alias("new_reviews"))
+    both = new.join(levels(sums, "now"), "product_id").join(levels(sums.filter("NOT is_new"), "before"), "product_id", "left")
+    changed = both.filter("score_before IS NULL OR NOT level_before <=> level_now")
+    return changed.select("product_id", "level_before", "level_now", "score_before", "score_now", "new_reviews")
+
+
+#: Texts of up to this many words coincide by chance.
+CHANCE_WORDS = 5
+
+
+def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts that post the same cleaned texts, directly or through other accounts.
+
+    All accounts that posted a text are linked to the first of them, so a text that a million
+    accounts posted brings a million links and no pairs. ring_id is the ring's smallest account.
+    """
+    ws = new_workspace(spark, "reviewer_rings")
+    clean = clean_feed(spark, data_dir, with_ids=False).filter("reviewer_id IS NOT NULL")
+    long = clean.filter(F.size(F.split("text_clean", " ")) > CHANCE_WORDS)
+    posts = long.groupBy(F.md5("text_clean").alias("text"), "reviewer_id").agg(F.count(F.lit(1)).alias("n"))
+    posts = stage_table(posts, f"{ws}/posts")
+    common = posts.groupBy("text").agg(F.min("reviewer_id").alias("first"), F.count(F.lit(1)).alias("accounts"))
+    shared = stage_table(posts.join(common.filter("accounts > 1"), "text"), f"{ws}/shared_posts")
+    rings = connected_components(shared.select("reviewer_id", "first"))
+    own = shared.groupBy("reviewer_id").agg(F.sum("n").alias("shared_reviews"))
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("ring_size"))
+    found = rings.join(sizes, "component").join(own, F.col("node") == F.col("reviewer_id"))
+    return found.select("reviewer_id", F.col("component").alias("ring_id"), "ring_size", "shared_reviews")
+
+
 def top_hype_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest hype score."""
     return rp.top_products(fuse_hype_scores(spark, data_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from shillscope.operators import transactions as tx
 from shillscope.operators.splits import group_splits, split_rows
 from shillscope.plans import reviews as rv
 from shillscope.plans.fraud import SPLIT_FRACTIONS, unique_txns
-from shillscope.sources.tables import new_workspace, stage_table
+from shillscope.sources.tables import new_workspace, read_stored, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -148,6 +148,57 @@ def detect_temporal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_anomalies(features, ws)[0]
 
 
+def load_scaler(spark: SparkSession, path: str, names: list[str]) -> dict[str, tuple[float, float]]:
+    """Stored mean and scale of each feature; one that is missing is an error."""
+    scale = {r["feature"]: (r["mean"], r["scale"]) for r in read_stored(spark, path).collect()}
+    if missing := [n for n in names if n not in scale]:
+        raise ValueError(f"the scaler at {path} lacks {', '.join(missing)}")
+    return scale
+
+
+def score_with_stored_anomaly_model(spark: SparkSession, features: DataFrame, ws: str) -> DataFrame:
+    """Anomaly scores of products under the forest, scaler and cut-off that ``detect_anomalies`` stored at ``ws``.
+
+    raw_score and is_anomaly of a product don't depend on the others; temporal_score is scaled
+    to the range of the products scored together.
+    """
+    model = read_stored(spark, f"{ws}/anomaly_model").first()
+    nodes = read_stored(spark, f"{ws}/anomaly_forest")
+    load_scaler(spark, f"{ws}/anomaly_scaler", tmp.MODEL_FEATURES)
+    scaled = scaled_feature_table(features, read_stored(spark, f"{ws}/anomaly_scaler"))
+    raw = an.score_isolation_forest(scaled, nodes, "product_id", tmp.MODEL_FEATURES, model["sample_size"])
+    raw = stage_table(raw, f"{new_workspace(spark, 'stored_anomaly_scores')}/raw_scores")
+    return an.normalise_scores(raw, model["cutoff"]).select("product_id", "raw_score", "temporal_score", "is_anomaly")
+
+
+def fit_anomaly_model_until(spark: SparkSession, data_dir: str, until: str, ws: str) -> None:
+    """Fit the anomaly model on the reviews crawled before ``until`` and store it at ``ws``."""
+    known = rv.clean_feed(spark, data_dir, with_ids=False).filter(F.col("crawled_at") < F.lit(until).cast("timestamp_ntz"))
+    features = stage_table(tmp.product_features(known), f"{ws}/product_features")
+    if features.isEmpty():
+        raise ValueError(f"no product has a review crawled before {until}")
+    detect_anomalies(features, ws)
+
+
+def score_products_with_stored_anomaly_model(spark: SparkSession, data_dir: str, until: str = "2024-07-01 00:00:00") -> DataFrame:
+    """All products of the feed under the model fitted on what was crawled before ``until``."""
+    ws = new_workspace(spark, "stored_anomaly_model")
+    fit_anomaly_model_until(spark, data_dir, until, ws)
+    features = stage_table(rv.product_features(spark, data_dir), f"{ws}/current_features")
+    return stage_table(score_with_stored_anomaly_model(spark, features, ws), f"{ws}/current_scores")
+
+
+def product_anomaly_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All active days of the products that the anomaly forest flags, with burst and spike marks."""
+    ws = new_workspace(spark, "product_anomaly_drilldown")
+    daily = stage_table(tmp.daily_counts(rv.clean_feed(spark, data_dir, with_ids=False), with_sums=True), f"{ws}/daily_counts")
+    features = stage_table(tmp.daily_features(daily), f"{ws}/product_features")
+    scores = detect_anomalies(features, ws)[0]
+    flagged = daily.join(scores.filter("is_anomaly = 1").select("product_id", "temporal_score"), "product_id")
+    columns = ["product_id", "day", "temporal_score", "cnt", "rating_mean"]
+    return tmp.flag_burst_days(flagged).select(*columns, tmp.rolling_mean().alias("rolling_mean"), "is_burst", tmp.is_spike().alias("is_spike"))
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, anomalies, their share, raw score range and forest size of one run."""
     ws = new_workspace(spark, "anomaly_summary")
@@ -206,6 +257,25 @@ def scaled_fraud_vectors(
     return cl.assemble(scaled, names).select("txn_id", "label", "features")
 
 
+Preparation = tuple[list[str], dict[str, tuple[float, float]], DataFrame]
+
+
+def store_preparation(train_rows: DataFrame, ws: str) -> Preparation:
+    """Feature order, scaler and Amount statistics of the train rows, stored at ``ws``."""
+    stats = stage_table(tx.amount_stats(train_rows), f"{ws}/amount_stats")
+    features = tx.transaction_features(train_rows, stats=stats)
+    names = _fraud_feature_names(features)
+    filled = features.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+    tmp.scaler_stats(filled, names).write.parquet(f"{ws}/scaler")
+    train_rows.sparkSession.createDataFrame(list(enumerate(names)), "position int, feature string").write.parquet(f"{ws}/feature_order")
+    return load_preparation(train_rows.sparkSession, ws)
+
+
+def load_preparation(spark: SparkSession, ws: str) -> Preparation:
+    names = [r["feature"] for r in read_stored(spark, f"{ws}/feature_order").orderBy("position").collect()]
+    return names, load_scaler(spark, f"{ws}/scaler", names), read_stored(spark, f"{ws}/amount_stats")
+
+
 def fraud_training_set(spark: SparkSession, data_dir: str, ws: str) -> tuple[DataFrame, list[str]]:
     """Split first, then derive features with train-only Amount statistics, scale with a
     train-fitted scaler (population std, constants divided by 1), assemble vectors and
@@ -214,17 +284,9 @@ def fraud_training_set(spark: SparkSession, data_dir: str, ws: str) -> tuple[Dat
     labelled = txns.filter(F.col("Class").isNotNull())
     splits = stage_table(group_splits(labelled.select("txn_id", "Class"), "Class", "txn_id", SPLIT_FRACTIONS, "train"), f"{ws}/split")
     train_rows = labelled.join(splits.filter(F.col("split") == "train").select("txn_id"), "txn_id")
-    stats = stage_table(tx.amount_stats(train_rows), f"{ws}/amount_stats")
-    train_feats = tx.transaction_features(train_rows, stats=stats)
-    names = _fraud_feature_names(train_feats)
-    filled = train_feats.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
-    scaler = stage_table(tmp.scaler_stats(filled, names), f"{ws}/scaler")
-    scale = {r.feature: (r.mean, r.scale) for r in scaler.collect()}
+    names, scale, stats = store_preparation(train_rows, ws)
     vectors = scaled_fraud_vectors(labelled, stats, scale, names).join(splits.select("txn_id", "split"), "txn_id")
     weighted = cl.balanced_weight_column(vectors, "label", counted=vectors.filter("split = 'train'"))
-    spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string").write.mode(
-        "overwrite"
-    ).parquet(f"{ws}/feature_order")
     return stage_table(weighted, f"{ws}/training_set"), names
 
 
@@ -272,6 +334,48 @@ def fit_fraud_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return test.select("txn_id", F.col("label").cast("int").alias("Class"), "fraud_proba")
 
 
+def store_forest(train_rows: DataFrame, ws: str) -> None:
+    """Fit the balanced forest on labelled transactions and store it at ``ws`` with all that scoring needs."""
+    names, scale, stats = store_preparation(train_rows, ws)
+    vectors = scaled_fraud_vectors(train_rows, stats, scale, names)
+    data = stage_table(cl.balanced_weight_column(vectors, "label"), f"{ws}/training_set")
+    classes = stage_table(data.select("label").distinct(), f"{ws}/classes")
+    if classes.isEmpty():
+        raise ValueError("there are no labelled transactions to train on")
+    if classes.count() > 1:
+        cl.random_forest().fit(data).write().save(f"{ws}/forest")
+
+
+def score_with_stored_forest(txns: DataFrame, ws: str) -> DataFrame:
+    """Fraud probability and verdict of transactions under the forest stored at ``ws``; nothing is fitted.
+
+    A forest trained on one class gives every transaction that class. A missing part is an error.
+    """
+    spark = txns.sparkSession
+    names, scale, stats = load_preparation(spark, ws)
+    classes = [r["label"] for r in read_stored(spark, f"{ws}/classes").collect()]
+    vectors = scaled_fraud_vectors(txns, stats, scale, names)
+    if len(classes) == 1:
+        scored = vectors.withColumn("fraud_proba", F.lit(classes[0]))
+    else:
+        read_stored(spark, f"{ws}/forest/data")
+        scored = cl.positive_probability(RandomForestClassificationModel.load(f"{ws}/forest").transform(vectors), "fraud_proba")
+    flagged = (F.col("fraud_proba") >= tx.SERVING_THRESHOLD).cast("int")
+    return scored.select("txn_id", "fraud_proba", flagged.alias("predicted_fraud"), F.col("label").cast("int").alias("Class"))
+
+
+#: Seconds of event time whose transactions train the stored forest: ten days.
+TRAINING_SECONDS = 10 * tx.SECONDS_PER_DAY
+
+
+def score_later_txns_with_stored_forest(spark: SparkSession, data_dir: str, until: int = TRAINING_SECONDS) -> DataFrame:
+    """Train the forest on labelled transactions before ``until``, store it, and score all later ones from the store."""
+    ws = new_workspace(spark, "stored_forest")
+    txns = unique_txns(spark, data_dir).drop("card_id", "received_at")
+    store_forest(txns.filter((F.col("Time") < until) & F.col("Class").isNotNull()), ws)
+    return stage_table(score_with_stored_forest(txns.filter(F.col("Time") >= until), ws), f"{ws}/scored_txns")
+
+
 def fit_fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both boosted-tree presets: validation size, ROC AUC and F1 at 0.5."""
     ws = new_workspace(spark, "fit_fraud_boosted")

@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,14 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that an earlier run stored; a clear error when it isn't there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"nothing is stored at {path}") from exc
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a report as headed UTF-8 CSV, one headed part file per task.
 
