@@ -5,10 +5,10 @@ and with context. A subword id is predicted as four digits, the later ones given
 earlier, which keeps the output layers small for a vocabulary of fifty thousand.
 
 Word counts, subword counts and the model's weights come from the whole training side of
-the corpus. In each pass every task learns from all its texts, starting from the same
-weights, and the weighted mean of the changes becomes the next weights; only counts and
-weights reach the driver. The commonest words are scored where the text is; only rarer
-ones travel to meet their counts.
+the corpus. A quarter of the texts sets the model on its way, the others finish it: in each
+round every task learns from all its texts, starting from the same weights, and the weighted
+mean of the changes becomes the next weights; only counts and weights reach the driver. The
+commonest words are scored where the text is; only rarer ones travel to meet their counts.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from shillscope.llm.batches import map_texts, slices
 from shillscope.llm.byte_bpe import PATTERN, load_ranks
 from shillscope.sources.tables import checkpoint_root
 
-#: Learning rate of each pass over all training texts.
-RATES = (0.01, 0.002)
+#: Rounds of learning: quarters of the training texts, and the learning rate at its start and end.
+ROUNDS = (((0,), 0.015, 0.0075), ((1, 2, 3), 0.01, 0.0002))
 #: Windows a step, and steps that are worth a task of their own.
 BATCH, STEPS = 128, 200
 #: Weight changes are summed as whole multiples of 1 / PARTS, so that their order doesn't matter.
@@ -42,7 +42,8 @@ WINDOW, FRESH, WIDTH = 32, 24, 16
 #: A subword id is four digits to this base.
 DIGITS, BASE = 4, 15
 START, END = BASE**DIGITS - 1, BASE**DIGITS - 2
-ONE_HOT = np.eye(BASE, dtype=np.float32)
+#: Adds up what belongs to one digit.
+DIGIT_SUMS = np.repeat(np.eye(DIGITS, dtype=np.float32), BASE, 0)
 
 
 @lru_cache(maxsize=1)
@@ -76,96 +77,122 @@ def digits_of(ids: np.ndarray) -> list[np.ndarray]:
     return [ids // BASE ** (DIGITS - 1 - i) % BASE for i in range(DIGITS)]
 
 
+@lru_cache(maxsize=1)
+def digit_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each subword id, where its digits stand among all digits of all places, and ones there."""
+    at = np.stack([i * BASE + digit for i, digit in enumerate(digits_of(np.arange(BASE**DIGITS)))], 1)
+    ones = np.zeros((BASE**DIGITS, DIGITS * BASE), np.float32)
+    np.put_along_axis(ones, at, 1, 1)
+    return at, ones
+
+
 class AttentionModel:
-    """One causal attention head between digit embeddings and digit predictors."""
+    """One causal attention head between digit embeddings and digit predictors.
+
+    ``p`` holds the weights that are learned. The predictors start from the frequency of each
+    digit after those before it, which is counted and stays as it is.
+    """
 
     def __init__(self, seed: int = 5) -> None:
         r = np.random.default_rng(seed)
         normal = lambda *shape: r.normal(0, 0.1, shape).astype(np.float32)
-        self.p = {f"e{i}": normal(BASE, WIDTH) for i in range(DIGITS)} | {"place": normal(WINDOW, WIDTH)}
-        self.p |= {n: normal(WIDTH, WIDTH) * 2 for n in ("q", "k", "v", "o")} | {f"u{i}": normal(WIDTH, BASE) for i in range(DIGITS)}
-        self.p |= {f"b{i}": np.zeros((BASE**i, BASE), np.float32) for i in range(DIGITS)}
+        self.p = {"e": normal(DIGITS * BASE, WIDTH), "place": normal(WINDOW, WIDTH)}
+        self.p |= {n: normal(WIDTH, WIDTH) * 2 for n in ("q", "k", "v", "o")} | {"u": normal(WIDTH, DIGITS * BASE)}
+        self.starts = [np.zeros((BASE**i, BASE), np.float32) for i in range(DIGITS)]
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        self.held: dict[str, np.ndarray] = {}
 
-    def attend(self, given: np.ndarray) -> dict:
-        """What the model knows at each place of the windows, from the ids up to it."""
-        p = self.p
-        digits = digits_of(given)
-        x = sum(p[f"e{i}"][d] for i, d in enumerate(digits)) + p["place"]
-        q, k, v = x @ p["q"], x @ p["k"], x @ p["v"]
-        a = np.exp(q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + self.mask)
-        a /= a.sum(-1, keepdims=True)
-        z = a @ v
-        return dict(digits=digits, x=x, q=q, k=k, v=v, a=a, z=z, h=x + z @ p["o"])
-
-    def predictors(self, target: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each digit of the targets: the row of its starting values, and the digit."""
-        return [(target // BASE ** (DIGITS - i), digit) for i, digit in enumerate(digits_of(target))]
+    def __getstate__(self) -> dict:
+        """The weights travel without the tables and memory that each task makes for itself."""
+        return {n: v for n, v in self.__dict__.items() if n in ("p", "starts", "mask")} | {"held": {}}
+
+    def room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory for one intermediate result, used again by every batch."""
+        if name not in self.held or len(self.held[name]) < shape[0]:
+            self.held[name] = np.empty(shape, np.float32)
+        return self.held[name][: shape[0]]
+
+    def rows_of(self, table: np.ndarray, ids: np.ndarray, name: str) -> np.ndarray:
+        return np.take(table, ids, axis=0, out=self.room(name, len(ids), table.shape[1]), mode="clip")
+
+    @property
+    def start_of(self) -> np.ndarray:
+        """What the predictors of every subword id start from."""
+        if "_start_of" not in self.__dict__:
+            ids = np.arange(BASE**DIGITS)
+            self._start_of = np.hstack([b[ids // BASE ** (DIGITS - i)] for i, b in enumerate(self.starts)])
+        return self._start_of
 
     def tabulate(self) -> None:
         """Work out once what each id contributes to embedding, query, key and value."""
         p = self.p
-        each = sum(p[f"e{i}"][d] for i, d in enumerate(digits_of(np.arange(BASE**DIGITS))))
         mix = np.hstack([np.eye(WIDTH, dtype=np.float32), p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"]])
-        self.of_id, self.of_place = each @ mix, p["place"] @ mix
-        self.out = np.hstack([p[f"u{i}"] for i in range(DIGITS)])
-        known = self.predictors(np.arange(BASE**DIGITS))
-        self.start_of = np.hstack([p[f"b{i}"][before] for i, (before, _) in enumerate(known)])
-        self.place_of = np.stack([i * BASE + digit for i, (_, digit) in enumerate(known)], 1)
-        self.digit_sums = np.repeat(np.eye(DIGITS, dtype=np.float32), BASE, 0)
+        self.of_id, self.of_place = digit_tables()[1] @ p["e"] @ mix, p["place"] @ mix
 
     def log10(self, rows: np.ndarray, fresh: np.ndarray) -> np.ndarray:
         """log10 probability of the predictions that count, window by window."""
-        made = self.of_id[rows[:, :-1]]
+        n = len(rows)
+        made = self.rows_of(self.of_id, rows[:, :-1].ravel(), "made").reshape(n, WINDOW, -1)
         made += self.of_place
         x, q, k, v = (made[..., i * WIDTH : (i + 1) * WIDTH] for i in range(4))
-        a = q @ k.transpose(0, 2, 1)
+        a = np.matmul(q, k.transpose(0, 2, 1), out=self.room("a", n, WINDOW, WINDOW))
         a += self.mask
         np.exp(a, out=a)
-        z = a @ v
+        z = np.matmul(a, v, out=self.room("z", n, WINDOW, WIDTH))
         z /= a @ np.ones((WINDOW, 1), np.float32)
         places = np.flatnonzero(fresh)
         h = (x + z @ self.p["o"]).reshape(-1, WIDTH)[places]
         target = rows[:, 1:].ravel()[places]
-        values = h @ self.out
-        values += self.start_of[target]
-        total = np.take_along_axis(values, self.place_of[target], 1).sum(1)
-        total -= np.log(np.exp(values, out=values) @ self.digit_sums).sum(1)
+        values = np.matmul(h, self.p["u"], out=self.room("d", len(h), DIGITS * BASE))
+        values += self.rows_of(self.start_of, target, "b")
+        total = np.take_along_axis(values, digit_tables()[0][target], 1).sum(1)
+        total -= np.log(np.exp(values, out=values) @ DIGIT_SUMS).sum(1)
         return total / np.float32(math.log(10))
 
     def gradients(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        f, p, g = self.attend(rows[:, :-1]), self.p, {}
-        flat = lambda t: t.reshape(-1, t.shape[-1])
-        dh = np.zeros_like(f["h"])
-        for i, (before, digit) in enumerate(self.predictors(rows[:, 1:])):
-            d = np.exp(f["h"] @ p[f"u{i}"] + p[f"b{i}"][before])
-            d /= d.sum(-1, keepdims=True)
-            d -= ONE_HOT[digit]
-            d /= np.float32(digit.size)
-            g[f"u{i}"] = flat(f["h"]).T @ flat(d)
-            place = before.ravel()[:, None] * BASE + np.arange(BASE)
-            g[f"b{i}"] = np.bincount(place.ravel(), d.ravel(), p[f"b{i}"].size).reshape(-1, BASE).astype(np.float32)
-            dh += d @ p[f"u{i}"].T
-        dz = dh @ p["o"].T
-        da = dz @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-        back = {"q": ds @ f["k"], "k": ds.transpose(0, 2, 1) @ f["q"], "v": f["a"].transpose(0, 2, 1) @ dz}
-        g["o"] = flat(f["z"]).T @ flat(dh)
-        dx = dh.copy()
-        for n, d in back.items():
-            g[n] = flat(f["x"]).T @ flat(d)
-            dx += d @ p[n].T
-        g["place"] = dx.sum(0)
-        for i in range(DIGITS):
-            g[f"e{i}"] = flat(ONE_HOT[f["digits"][i]]).T @ flat(dx)
-        return g
+        """Slopes of the mean loss over all predictions of the windows."""
+        p, room, (_, ones) = self.p, self.room, digit_tables()
+        n, given, target = len(rows), rows[:, :-1].ravel(), rows[:, 1:].ravel()
+        t, flat, cube = len(given), (len(given), WIDTH), (n, WINDOW, WIDTH)
+        scale = np.float32(WIDTH**-0.5)
+        digits = self.rows_of(ones, given, "digits")
+        x = np.matmul(digits, p["e"], out=room("x", *flat))
+        x.reshape(cube)[:] += p["place"]
+        q, k, v = (np.matmul(x, p[c], out=room(c, *flat)).reshape(cube) for c in "qkv")
+        a = np.matmul(q, k.transpose(0, 2, 1), out=room("a", n, WINDOW, WINDOW))
+        a *= scale
+        a += self.mask
+        np.exp(a, out=a)
+        a /= a @ np.ones((WINDOW, 1), np.float32)
+        z = np.matmul(a, v, out=room("z", *cube))
+        h = np.matmul(z.reshape(flat), p["o"], out=room("h", *flat))
+        h += x
+        d = np.matmul(h, p["u"], out=room("d", t, DIGITS * BASE))
+        d += self.rows_of(self.start_of, target, "b")
+        np.exp(d, out=d)
+        d *= np.matmul(1 / (d @ DIGIT_SUMS), DIGIT_SUMS.T, out=room("b", t, DIGITS * BASE))
+        d -= self.rows_of(ones, target, "b")
+        d /= np.float32(t)
+        dh = np.matmul(d, p["u"].T, out=room("dh", *flat))
+        g = {"u": h.T @ d, "o": z.reshape(flat).T @ dh}
+        dz = np.matmul(dh, p["o"].T, out=room("dz", *flat)).reshape(cube)
+        ds = np.matmul(dz, v.transpose(0, 2, 1), out=room("ds", n, WINDOW, WINDOW))
+        ds -= (dz * z).sum(-1, keepdims=True)
+        ds *= a
+        ds *= scale
+        for c, left, right in (("q", ds, k), ("k", ds.transpose(0, 2, 1), q), ("v", a.transpose(0, 2, 1), dz)):
+            back = np.matmul(left, right, out=room("back", *cube)).reshape(flat)
+            g[c] = x.T @ back
+            dh += np.matmul(back, p[c].T, out=room("dx", *flat))
+        return g | {"place": dh.reshape(cube).sum(0), "e": digits.T @ dh}
 
     def start_from(self, uses: np.ndarray) -> None:
         """Set what the digit predictors start from, given how often each subword id occurs."""
-        for i, (before, digit) in enumerate(self.predictors(np.arange(BASE**DIGITS))):
+        ids = np.arange(BASE**DIGITS)
+        for i, digit in enumerate(digits_of(ids)):
             counts = np.full((BASE**i, BASE), 0.05)
-            np.add.at(counts, (before, digit), uses)
-            self.p[f"b{i}"][:] = np.log(counts / counts.sum(-1, keepdims=True))
+            np.add.at(counts, (ids // BASE ** (DIGITS - i), digit), uses)
+            self.starts[i] = np.log(counts / counts.sum(-1, keepdims=True)).astype(np.float32)
 
     def weights(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.p.values()])
@@ -177,16 +204,20 @@ class AttentionModel:
             w += change[at : at + w.size].reshape(w.shape).astype(np.float32)
             at += w.size
 
-    def learn(self, batches: Iterator[np.ndarray], rate: float) -> int:
-        """One step of Adam for each batch of windows; returns how many windows there were."""
+    def learn(self, batches: Iterator[np.ndarray], first: float, last: float, steps: int) -> int:
+        """One step of Adam for each batch of windows; returns how many windows there were.
+
+        The learning rate falls from ``first`` to ``last`` over ``steps`` steps and then stays.
+        """
         m, v = ({n: np.zeros_like(w) for n, w in self.p.items()} for _ in range(2))
         seen = 0
         for step, rows in enumerate(batches, 1):
             seen += len(rows)
+            rate = max(last, first + (last - first) * step / steps)
             for n, g in self.gradients(rows).items():
-                m[n] += 0.1 * (g - m[n])
-                v[n] += 0.01 * (g * g - v[n])
-                self.p[n] -= (rate * (m[n] / (1 - 0.9**step)) / (np.sqrt(v[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                m[n] += np.float32(0.1) * (g - m[n])
+                v[n] += np.float32(0.01) * (g * g - v[n])
+                self.p[n] -= np.float32(rate / (1 - 0.9**step)) * m[n] / (np.sqrt(v[n] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
         return seen
 
     def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
@@ -257,19 +288,18 @@ def packed(texts: list[np.ndarray], r: np.random.Generator) -> np.ndarray:
 def fit_model(encoded: DataFrame) -> AttentionModel:
     """The model learned from all rows of ``encoded`` (ids).
 
-    A small corpus is read by fewer tasks and several times a pass, so that each task
-    takes enough steps.
+    A small corpus is read by fewer tasks and several times, so that each task takes enough steps.
     """
     model = AttentionModel()
     uses = summed(encoded.mapInArrow(count_subwords, "place long, value long"), BASE**DIGITS)
     if not uses.any():
         return model
     model.start_from(uses)
-    steps = math.ceil(int(uses.sum()) / WINDOW / BATCH)
-    repeats = math.ceil(STEPS / steps)
-    shared = encoded.coalesce(max(1, steps // STEPS))
     size = len(model.weights())
-    for turn, rate in enumerate(RATES):
+    for turn, (quarters, first, last) in enumerate(ROUNDS):
+        steps = math.ceil(int(uses.sum()) * len(quarters) / 4 / WINDOW / BATCH)
+        repeats, tasks = math.ceil(STEPS / steps), max(1, steps // STEPS)
+        part = encoded.filter(F.pmod(F.xxhash64("ids"), F.lit(4)).isin(*quarters)).coalesce(tasks)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             r, own = np.random.default_rng(turn), deepcopy(model)
@@ -280,12 +310,13 @@ def fit_model(encoded: DataFrame) -> AttentionModel:
                         rows = packed(texts, r)
                         yield from (rows[i : i + BATCH] for i in range(0, len(rows), BATCH))
 
-            seen = own.learn(steps_of(), rate)
+            seen = own.learn(steps_of(), first, last, steps * repeats // tasks)
             change = np.rint((own.weights() - model.weights()).astype(np.float64) * PARTS).astype(np.int64)
             yield places(np.r_[change * seen, seen])
 
-        total = summed(shared.mapInArrow(learn, "place long, value long"), size + 1)
-        model.add(total[:-1] / total[-1] / PARTS)
+        total = summed(part.mapInArrow(learn, "place long, value long"), size + 1)
+        if total[-1]:
+            model.add(total[:-1] / total[-1] / PARTS)
     return model
 
 
