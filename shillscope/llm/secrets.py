@@ -28,9 +28,15 @@ SENSITIVE = re.compile(r"(?ai:key|secret|token|passw|pwd|auth|bearer|credential|
 LOOK_BACK = 48
 #: Between lines of one key: line breaks, real or escaped, with quotes and indentation.
 BETWEEN = r"""(?:\\[rn]|\+\s|[\s"',;#*>|]){0,48}"""
-BREAK = re.compile(rf"{BETWEEN}(?:[\r\n]|\\[rn]?){BETWEEN}")
+#: What carries a sensitive context on to the next candidate: a line break, or the dot in a signed token.
+BREAK = re.compile(rf"\.|{BETWEEN}(?:[\r\n]|\\[rn]?){BETWEEN}")
 #: The last line of a key block, if too short to be a candidate.
 LAST_LINE = re.compile(rf"{BETWEEN}([A-Za-z0-9+/=]{{1,{SHORTEST - 1}}}){BETWEEN}-----END")
+#: A name joined from several words, and its parts.
+JOINED = re.compile(r"[a-z][A-Z]|[_/-]")
+PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+#: Mean length from which parts count as words. Those of random strings are about half as long.
+WORD = 4
 AROUND = 256
 #: Marginal compressed bytes per character from which a string counts as random.
 NOVELTY = 0.6
@@ -58,9 +64,26 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def key_like(value: str) -> bool:
-    """Mixed letters and digits, or mixed case beyond a leading capital: not a plain word."""
+    """Mixed letters and digits, or mixed case beyond a leading capital, and not a name made of words."""
     letters = value.strip("=_-+/")
-    return any(c.isdigit() for c in letters) and any(c.isalpha() for c in letters) or letters[1:] not in (letters[1:].lower(), letters[1:].upper())
+    mixed = any(c.isdigit() for c in letters) and any(c.isalpha() for c in letters) or letters[1:] not in (letters[1:].lower(), letters[1:].upper())
+    return mixed and not (JOINED.search(letters) and joined_words(letters))
+
+
+def joined_words(value: str) -> bool:
+    parts = PART.findall(value)
+    return sum(map(len, parts)) >= WORD * len(parts)
+
+
+def merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans as (start, end), with overlapping ones made one."""
+    out: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
 
 
 class Novelty:
@@ -86,11 +109,11 @@ class Novelty:
 def secret_spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
     """All spans of one text: the fixed patterns, and incompressible strings they missed.
 
-    A key-like string on the line after another one shares its sensitive context, so that
-    all lines of a long key are measured.
+    A key-like string on the line after another one, or behind a dot, shares its sensitive
+    context, so that all lines of a long key and all parts of a signed token are measured.
     """
     spans = base_spans(text)
-    covered = spans.copy()
+    covered, at = [*merged(spans), (len(text), len(text))], 0
     last = None
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
@@ -100,7 +123,9 @@ def secret_spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
         if not follows and not SENSITIVE.search(text, max(0, start - LOOK_BACK), start):
             continue
         last = end
-        if not any(s < end and start < e for s, _, e in covered) and novelty(text, start, end) >= NOVELTY:
+        while covered[at][1] <= start:
+            at += 1
+        if covered[at][0] >= end and novelty(text, start, end) >= NOVELTY:
             spans.append((start, 3, end))
         if rest := LAST_LINE.match(text, end):
             spans.append((rest.start(1), 3, rest.end(1)))
