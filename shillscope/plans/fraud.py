@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shillscope.operators import metrics as mt
+from shillscope.operators import drift
 from shillscope.operators import state_space as ss
 from shillscope.operators.attribution import row_permutations, sampled_shapley_batch
 from shillscope.operators import transactions as tx
+from shillscope.operators.card_history import card_history, fraud_cases
 from shillscope.operators.reports import score_histogram
 from shillscope.operators.sequence import decayed_state
 from shillscope.operators.splits import group_splits
@@ -183,6 +185,42 @@ def daily_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_fraud_cases(spark: SparkSession, data_dir: str, gap: int = tx.SECONDS_PER_DAY) -> DataFrame:
+    """Flagged transactions of each card as cases, stored as a table: one spree is one case.
+
+    A case goes on while at most ``gap`` seconds lie between two flagged transactions.
+    """
+    ws = new_workspace(spark, "card_fraud_cases")
+    scored = scored_txns(spark, data_dir, keep=["card_id", "Time", "Amount"])
+    return stage_table(fraud_cases(scored.filter("predicted_fraud = 1"), gap), f"{ws}/cases")
+
+
+def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Velocity and spending habits of the card at the moment of each transaction, stored as a table."""
+    ws = new_workspace(spark, "card_history_features")
+    txns = unique_txns(spark, data_dir).select("txn_id", "card_id", "Time", "Amount")
+    return stage_table(card_history(stage_table(txns, f"{ws}/txns")), f"{ws}/history_features")
+
+
+#: Days whose transactions later days are compared with, and the columns compared.
+REFERENCE_DAYS = 7
+DRIFT_FEATURES = [*[f"V{i}" for i in range(1, 29)], "Amount", "ip_risk", "merchant_risk"]
+
+
+def fraud_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of every feature on every day after the first week, against that week.
+
+    Without transactions in the first week there is nothing to compare with, and no rows.
+    """
+    ws = new_workspace(spark, "fraud_feature_drift")
+    day = F.floor(F.col("Time") / tx.SECONDS_PER_DAY).alias("day")
+    txns = stage_table(unique_txns(spark, data_dir).select(day, *DRIFT_FEATURES), f"{ws}/txns")
+    first = F.col("day") < REFERENCE_DAYS
+    edges = stage_table(drift.bin_edges(txns.filter(first), DRIFT_FEATURES), f"{ws}/bin_edges")
+    counts = stage_table(drift.binned_counts(txns, DRIFT_FEATURES, edges), f"{ws}/binned_counts")
+    return drift.stability_index(counts.filter(~first), counts.filter(first))
+
+
 def _attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = stored_fraud_model(spark, data_dir)
     return tx.linear_attribution_array(unique_txns(spark, data_dir), model)

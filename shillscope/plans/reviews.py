@@ -14,13 +14,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shillscope.functions.normalize import parse_number
+from shillscope.functions.normalize import DEFAULT_DATE, parse_number
 from shillscope.functions.numeric import round_half_even, sigmoid
 from shillscope.functions.text import heuristic_points
 from shillscope.operators import fusion as fu
 from shillscope.operators import reports as rp
 from shillscope.operators import temporal as tmp
 from shillscope.operators import text_model as tm
+from shillscope.operators.campaigns import campaign_days, campaign_report
 from shillscope.operators.cleaning import clean_reviews, labeled_rows, normalize_header
 from shillscope.operators.graph import connected_components
 from shillscope.operators.metrics import classification_report, roc_auc
@@ -429,6 +430,43 @@ def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("reviewer_id", F.col("component").alias("ring_id"), "ring_size", "shared_reviews")
 
 
+def review_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected campaigns, stored as a table: runs of burst days of a product, with the accounts that took part.
+
+    Reviews without a known date share one day, which is never part of a campaign.
+    """
+    ws = new_workspace(spark, "review_campaigns")
+    scored = tm.add_fake_prob(clean_feed(spark, data_dir, with_ids=False), stored_text_model(spark, data_dir))
+    text = F.when(F.size(F.split("text_clean", " ")) > CHANCE_WORDS, F.md5("text_clean")).alias("text")
+    columns = ["product_id", "reviewer_id", "rating", "date", "fake_prob", F.to_date("date").alias("day"), text]
+    reviews = stage_table(scored.select(columns), f"{ws}/scored_reviews")
+    bursts = tmp.burst_days(tmp.daily_counts(reviews)).filter(F.col("day") != DEFAULT_DATE.date())
+    days = stage_table(campaign_days(bursts), f"{ws}/campaign_days")
+    return stage_table(campaign_report(reviews, days, lambda df, name: stage_table(df, f"{ws}/{name}")), f"{ws}/campaigns")
+
+
+#: Fake probability from which a review without a moderator's verdict counts as fake.
+FAKE_FROM = 0.5
+
+
+def trusted_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's mean rating with and without its fake reviews, stored as a table.
+
+    A moderator's verdict outranks the text model.
+    """
+    ws = new_workspace(spark, "trusted_product_ratings")
+    clean = clean_feed(spark, data_dir, with_ids=False).filter("product_id IS NOT NULL")
+    scored = tm.score_texts(clean, stored_text_model(spark, data_dir), ["product_id", "rating", "is_fake"])
+    trusted = (F.col("is_fake") == 0) | ((F.col("is_fake") == -1) & (F.col("fake_prob") < FAKE_FROM))
+    ratings = scored.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(trusted).alias("trusted_reviews"),
+        F.avg("rating").alias("rating_shown"),
+        F.avg(F.when(trusted, F.col("rating"))).alias("rating_trusted"),
+    )
+    return stage_table(ratings, f"{ws}/ratings")
+
+
 def top_hype_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest hype score."""
     return rp.top_products(fuse_hype_scores(spark, data_dir))

@@ -26,6 +26,7 @@ from shillscope.operators import text_model as tm
 from shillscope.operators import transactions as tx
 from shillscope.operators.splits import group_splits, split_rows
 from shillscope.plans import reviews as rv
+from shillscope.operators.card_history import card_history
 from shillscope.plans.fraud import SPLIT_FRACTIONS, unique_txns
 from shillscope.sources.tables import new_workspace, read_stored, stage_table
 
@@ -376,6 +377,38 @@ def score_later_txns_with_stored_forest(spark: SparkSession, data_dir: str, unti
     return stage_table(score_with_stored_forest(txns.filter(F.col("Time") >= until), ws), f"{ws}/scored_txns")
 
 
+#: First test days of the backtest, and how many days each test lasts.
+TEST_FROM = (8, 10, 12)
+TEST_DAYS = 2
+
+
+def fraud_history_backtest(spark: SparkSession, data_dir: str, test_from: tuple[int, ...] = TEST_FROM) -> DataFrame:
+    """Quality of the forest with card history, trained on all days before each test and tested on the next two.
+
+    Card history covers all transactions; only labelled ones are trained on or tested. A test
+    without training or test rows is left out.
+    """
+    ws = new_workspace(spark, "fraud_history_backtest")
+    txns = stage_table(unique_txns(spark, data_dir), f"{ws}/txns")
+    history = card_history(txns).drop("card_id")
+    rows = txns.filter(F.col("Class").isNotNull()).join(history, "txn_id").drop("card_id", "received_at")
+    rows = stage_table(rows, f"{ws}/labelled_with_history")
+    out = []
+    for day in test_from:
+        start, end = day * tx.SECONDS_PER_DAY, (day + TEST_DAYS) * tx.SECONDS_PER_DAY
+        train, test = rows.filter(F.col("Time") < start), rows.filter((F.col("Time") >= start) & (F.col("Time") < end))
+        if train.isEmpty() or test.isEmpty():
+            continue
+        store_forest(train, f"{ws}/until_{day}")
+        scored = stage_table(score_with_stored_forest(test, f"{ws}/until_{day}"), f"{ws}/scored_from_{day}")
+        quality = mt.binary_metrics(scored, "Class", "predicted_fraud").first()
+        auc = mt.roc_auc(scored, "Class", "fraud_proba").first()["roc_auc"]
+        frauds, genuine = quality["tp"] + quality["fn"], quality["tn"] + quality["fp"]
+        out.append((day, train.count(), frauds + genuine, frauds, auc, quality["precision"], quality["recall"]))
+    columns = "test_from int, train_rows long, test_rows long, test_frauds long, roc_auc double, precision double, recall double"
+    return spark.createDataFrame(out, columns)
+
+
 def fit_fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both boosted-tree presets: validation size, ROC AUC and F1 at 0.5."""
     ws = new_workspace(spark, "fit_fraud_boosted")
