@@ -143,7 +143,7 @@ class ToxicityModel:
 
     def __init__(self, stems: dict[str, float]) -> None:
         self.stems = stems
-        self.weights = np.array([1.0, 0.5, 1.0, 0.0, 0.0, -3.0])
+        self.weights = np.array([1.0, 0.5, 1.0, *[0.0] * 5, -3.0])
         self.mean, self.scale = np.zeros(FEATURES), np.ones(FEATURES)
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
@@ -246,11 +246,11 @@ def add_features(documents: DataFrame, model: ToxicityModel, text: str = "text")
     return add_columns(documents, text, T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]), start)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """documents with ``toxicity``, 0 to 1, higher for more hostile texts.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """documents with the column ``into``, 0 to 1, higher for more hostile texts.
 
     Null and empty texts match no clause and get the score of a harmless short text. A
-    column already named ``toxicity`` is replaced.
+    column that already has that name is replaced.
     """
 
     def start():
@@ -258,7 +258,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
         score = lambda texts: model.scores(np.array([clause_features(t, lexicon) for t in texts])).tolist()
         return lambda texts: [score(texts) if texts else []]
 
-    return add_columns(documents, text, T.StructType([T.StructField("toxicity", T.DoubleType())]), start)
+    return add_columns(documents, text, T.StructType([T.StructField(into, T.DoubleType())]), start)
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
