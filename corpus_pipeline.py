@@ -1,12 +1,15 @@
 """Text corpus preparation: filter, deduplicate, decontaminate, redact and tokenise.
 
 Each stage takes the documents that the stage before it kept and stores its own result;
-all but the last return the columns of the documents table.
+all but the last return the columns of the documents table. Null and empty texts are harmless,
+have no copies, passages or secrets, and become no tokens, so they pass through all stages;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shillscope.llm.byte_bpe import decode_column, encode_column
 from shillscope.llm.decontaminate import find_contamination
@@ -23,7 +26,8 @@ ALIKE = 80
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model doesn't reject."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).filter("toxicity < 0.5").select(docs.columns)
+    score = max(docs.columns, key=len) + "_"  # longer than any name in use
+    return score_toxicity(docs, model, into=score).filter(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +48,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as token ids that decode to their texts, with doc_id and source."""
+    """All documents as token ids, with doc_id and source; tokens that don't decode to the text are an error."""
     encoded = encode_column(docs.select("doc_id", "source", "text"), rank_file())
-    return decode_column(encoded, rank_file()).filter("decoded = cast(coalesce(text, '') as binary)").select("doc_id", "source", "token_ids")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    wrong = F.raise_error(F.concat(F.lit("tokens don't decode to the text of document "), F.col("doc_id").cast("string")))
+    tokens = F.when(same, F.col("token_ids")).otherwise(wrong).alias("token_ids")
+    return decode_column(encoded, rank_file()).select("doc_id", "source", tokens)
 
 
 STAGES = [
