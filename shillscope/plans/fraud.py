@@ -70,23 +70,11 @@ def score_uploaded_transactions(spark: SparkSession, path: str, data_dir: str) -
 
 
 def evaluate_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and rates at 0.5 and 0.15, with the exact ROC AUC."""
-    scored = scored_txns(spark, data_dir).filter(F.col("Class").isNotNull()).cache()
-    auc = mt.roc_auc(scored, "Class", "fraud_proba").select("roc_auc")
-    rows = None
-    for thr in (tx.EVAL_THRESHOLD, tx.SERVING_THRESHOLD):
-        pred = scored.withColumn("_pred", (F.col("fraud_proba") >= thr).cast("int"))
-        part = mt.binary_metrics(pred, "Class", "_pred").select(F.lit(thr).alias("threshold"), "*")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.crossJoin(F.broadcast(auc)).select(
-        "threshold",
-        *[F.col(c).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")],
-        "accuracy",
-        "precision",
-        "recall",
-        "f1",
-        F.when(F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp") > 0, F.col("roc_auc")).alias("roc_auc"),
-    )
+    """Confusion counts and rates at 0.5 and 0.15, with the exact ROC AUC, all from one count per score."""
+    ws = new_workspace(spark, "evaluate_fraud_scores")
+    counts = stage_table(mt.score_counts(scored_txns(spark, data_dir), "Class", "fraud_proba"), f"{ws}/score_counts")
+    rates = mt.with_rates(mt.confusion_at(counts, [tx.EVAL_THRESHOLD, tx.SERVING_THRESHOLD]))
+    return rates.crossJoin(F.broadcast(mt.roc_auc_of_counts(counts).select("roc_auc")))
 
 
 def fraud_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,28 +253,12 @@ def top_feature_contributions(spark: SparkSession, data_dir: str, k: int = 6) ->
     )
 
 
-def approx_fraud_auc(spark: SparkSession, data_dir: str, resolution: int = 100_000) -> DataFrame:
-    """ROC AUC from scores bucketed to 1/resolution: one aggregate and a bounded scan.
-
-    At most resolution + 1 buckets exist whatever the row count, so the ordered pass over
-    them is small; pairs inside one bucket count as ties, which bounds the error.
-    """
-    s = scored_txns(spark, data_dir).filter(F.col("Class").isNotNull())
-    bucketed = s.withColumn("_b", F.floor(F.col("fraud_proba") * resolution))
-    counts = mt.score_counts(bucketed, "Class", "_b")
-    w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.withColumn("_neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    return cum.agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("n_pos"),
-        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("_neg_before") + 0.5 * F.col("neg"))).alias("_u"),
-    ).select(
-        "n_pos",
-        "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias(
-            "roc_auc_approx"
-        ),
-    )
+def approx_fraud_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC from scores cut at approximate quantiles: two light passes over label and score."""
+    ws = new_workspace(spark, "approx_fraud_auc")
+    labelled = scored_txns(spark, data_dir).filter(F.col("Class").isNotNull()).select("Class", "fraud_proba")
+    auc = mt.approx_roc_auc(stage_table(labelled, f"{ws}/labelled_scores"), "Class", "fraud_proba")
+    return auc.withColumnRenamed("roc_auc", "roc_auc_approx")
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,8 +348,8 @@ def text_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fusion and reports
 
 
-def score_products_with_stored_model(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Clean, score texts with the stored model, build features and fuse, staging each table.
+def score_products_with_stored_model(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """Product scores and product features: clean, score texts with the stored model and fuse, staging each table.
 
     Anomaly scores are the reproducible stand-in of ``fusion.standin_anomaly_scores``;
     ``review_risk_batch`` fits a forest instead. Writes under a fresh workspace:
@@ -365,17 +365,17 @@ def score_products_with_stored_model(spark: SparkSession, data_dir: str, job: st
     product_scores = stage_table(fu.fuse_signals(text, anomaly, features), f"{ws}/product_scores")
     levels = rp.risk_distribution(product_scores).collect()
     log.info("products per risk level: %s", {r.risk_level: r.n for r in levels})
-    return product_scores
+    return product_scores, features
 
 
 def fuse_hype_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """0-100 hype score and risk level per product from the four signals."""
-    return score_products_with_stored_model(spark, data_dir, "fuse_hype_scores")
+    return score_products_with_stored_model(spark, data_dir, "fuse_hype_scores")[0]
 
 
 def review_scoring_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-run cleaning, scoring, features and fusion on the current feed, with no fitting."""
-    return score_products_with_stored_model(spark, data_dir, "review_scoring_with_stored_models")
+    return score_products_with_stored_model(spark, data_dir, "review_scoring_with_stored_models")[0]
 
 
 #: From when on reviews count as new in the alert list of changed risk levels.
@@ -512,6 +512,5 @@ def product_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature means of flagged versus other products, with their ratio."""
-    scores = fuse_hype_scores(spark, data_dir)
-    features = spark.read.parquet(scores.inputFiles()[0].rsplit("/product_scores", 1)[0] + "/product_features")
+    scores, features = score_products_with_stored_model(spark, data_dir, "anomaly_feature_contrast")
     return rp.anomaly_feature_contrast(features, scores)

@@ -82,3 +82,13 @@ def test_auc_and_confusion_worked_case(spark):
 def test_auc_one_class_is_null(spark):
     df = spark.createDataFrame([(1, 0.3), (1, 0.4)], "y int, p double")
     assert mt.roc_auc(df, "y", "p").first().roc_auc is None
+
+
+def test_approximate_auc_holds_for_tiny_and_tied_scores(spark):
+    r = random.Random(9)
+    rows = [(int(r.random() < 0.1), 1e-9 * r.random() ** 3) for _ in range(4000)]
+    rows = [(y, x * (1 + y)) for y, x in rows] + [(y, 0.3) for y in (0, 0, 0, 1)] * 800
+    table = spark.createDataFrame(rows, "y int, p double")
+    exact, near = mt.roc_auc(table, "y", "p").first(), mt.approx_roc_auc(table, "y", "p").first()
+    assert near[:2] == exact[:2] and abs(near["roc_auc"] - exact["roc_auc"]) < 0.002
+    assert tuple(mt.approx_roc_auc(table.limit(0), "y", "p").first()) == (0, 0, None)
