@@ -1,11 +1,14 @@
 """Near-duplicate documents by bottom-k sketches, verified on full shingle sets.
 
 One hash function numbers all word shingles, and each distinct set keeps its smallest
-values. Inverted lists of the kept values show how much of a sketch other sketches share;
-documents that share too little of theirs have no near copy and drop out. For the others
-the shingles themselves are matched, rarest first: two sets as alike as asked must share
-one of their few rarest shingles, so even a large family of loose variants brings few
-pairs to compare. Every link is confirmed on the full sets.
+values, its sketch. Inverted lists of the kept values pair each set with the first set of
+every list it is in; the smallest values of both sketches together estimate how alike the
+two are, and pairs that may be alike enough are compared on their full sets.
+
+Sets whose sketch shares too little with others have no near copy and drop out. For those
+still apart after the sketches, the shingles themselves are matched, rarest first: two sets
+as alike as asked must share one of their few rarest shingles. So no link depends on which
+set was first in a list, and even a large family of loose variants brings few comparisons.
 """
 
 from __future__ import annotations
@@ -123,12 +126,33 @@ def confirmed(pairs: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter((100 + alike) * shared >= alike * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
-def link_sets(sets: DataFrame, alike: int) -> DataFrame:
+def sketch_pairs(sketches: DataFrame, alike: int) -> DataFrame:
+    """Pairs (a, b) of sets that their sketches say may be ``alike`` percent alike; b is the smaller doc_id.
+
+    sketches has doc_id and sketch. The SKETCH smallest values of a union are a random
+    sample of it, so the share of them that both sets have estimates the pair's similarity;
+    a pair just as alike as asked is passed over with a chance of MISSED.
+    """
+    kept = sketches.select("doc_id", F.explode("sketch").alias("value"))
+    firsts = kept.groupBy("value").agg(F.min("doc_id").alias("b"), F.count("*").alias("uses")).filter("uses > 1")
+    pairs = kept.join(firsts, "value").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("of_a"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("of_b"))
+    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
+    both = F.size(F.array_intersect("union", F.array_intersect("of_a", "of_b")))
+    estimated = pairs.join(left, "a").join(right, "b").withColumn("union", union)
+    return estimated.filter(both * SKETCH >= F.size("union") * least_shared(alike)).select("a", "b")
+
+
+def link_sets(sets: DataFrame, sketches: DataFrame, alike: int) -> DataFrame:
     """Links (a, b) that tie together all sets that are ``alike`` percent alike; every set is distinct.
 
+    Pairs come from the sketches first, then from the shingles of sets that are still apart.
     Shared shingles are ordered rarest first after those no other set has. Only the first
     n - n * alike / 100 + 1 places of a set can hold the first shingle it shares with a set so alike.
     """
+    first = confirmed(sketch_pairs(sketches, alike), sets, alike).checkpoint()
+
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("uses")).filter("uses > 1")
     ordered = each.join(common, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
@@ -137,12 +161,7 @@ def link_sets(sets: DataFrame, alike: int) -> DataFrame:
     early = ordered.filter(room > 0).select("doc_id", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), room.cast("int"))))
     early = early.select("doc_id", "n", (F.col("alone") + F.col("pos")).alias("place"), F.col("col.shingle").alias("shingle")).checkpoint()
 
-    # The set with the fewest words of its own is the likeliest original: try each set with one such first.
-    hubs = early.groupBy("shingle").agg(F.min(F.struct("place", "doc_id")).alias("hub"))
-    tried = early.join(hubs, "shingle").filter("hub.doc_id <> doc_id").groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    first = confirmed(tried.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")), sets, alike).checkpoint()
-
-    # Then all pairs that are still apart, from the side that isn't tied to the list's likeliest original.
+    # The set with the fewest words of its own is a list's likeliest original; pairs start from sets that aren't tied to it.
     tied = components(first)
     at = early.join(tied, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     top = at.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "component")).alias("hub")).select("shingle", F.col("hub.component").alias("main"))
@@ -170,7 +189,7 @@ def find_near_duplicates(documents: DataFrame, alike: int) -> DataFrame:
     near = overlap.filter(F.col("count") * SKETCH >= F.col("size") * least_shared(alike)).select("doc_id").checkpoint()
     few = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
     sets = shingle_sets(documents.select("doc_id", "text").join(few, "doc_id").dropDuplicates(["doc_id"])).checkpoint()
-    grouped = components(link_sets(sets, alike)).withColumnsRenamed({"doc_id": "first_id"})
+    grouped = components(link_sets(sets, classes.select("doc_id", "sketch").join(few, "doc_id"), alike)).withColumnsRenamed({"doc_id": "first_id"})
     members = sketched.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", F.col("doc_id").alias("first_id")), "set_key", "left")
     return members.join(grouped, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
