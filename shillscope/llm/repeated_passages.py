@@ -25,7 +25,7 @@ from shillscope.sources.tables import checkpoint_root
 
 WINDOW = 50
 GRAM = 10
-#: Documents per minimiser from which its windows travel one by one, each to a bucket of its own.
+#: Packed strings per minimiser from which its windows travel one by one, each to a bucket of its own.
 CROWDED = 1_000
 
 
@@ -44,43 +44,56 @@ def minimisers(words: list[bytes], hashes: WordHash) -> tuple[np.ndarray, np.nda
     return grams[at], at
 
 
-def list_minimisers(documents: DataFrame) -> DataFrame:
-    """doc_id and bucket: each minimiser of each document once."""
-    field = T.StructField("buckets", T.ArrayType(T.LongType()))
+def runs(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where runs of windows with one minimiser start, and the end of the last."""
+    return np.flatnonzero(np.r_[True, at[1:] != at[:-1], True]) if len(at) else np.zeros(1, np.int64)
+
+
+def list_minimisers(texts: DataFrame) -> DataFrame:
+    """doc_id, version, bucket and strings: each minimiser of each text once, with its runs of windows."""
+    fields = [T.StructField(n, T.ArrayType(T.LongType())) for n in ("buckets", "counts")]
 
     def start():
         hashes = WordHash()
-        return lambda texts: [[np.unique(minimisers((t or "").encode().split(), hashes)[0]) for t in texts]]
 
-    listed = add_columns(documents.select("doc_id", "text"), "text", T.StructType([field]), start)
-    return listed.select("doc_id", F.explode("buckets").alias("bucket"))
+        def work(texts: list) -> list[list]:
+            found = [minimisers((t or "").encode().split(), hashes) for t in texts]
+            counted = [np.unique(values[runs(values, at)[:-1]], return_counts=True) for values, at in found]
+            return [[buckets for buckets, _ in counted], [counts for _, counts in counted]]
+
+        return work
+
+    listed = add_columns(texts, "text", T.StructType(fields), start)
+    return listed.select("doc_id", "version", F.explode(F.arrays_zip("buckets", "counts")).alias("one")).select(
+        "doc_id", "version", F.col("one.buckets").alias("bucket"), F.col("one.counts").alias("strings")
+    )
 
 
-PACKED = "bucket long, packed binary, doc_id long, start int"
+PACKED = "bucket long, packed binary, doc_id long, version long, start int"
 
 
 def pack_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed strings of the windows whose minimiser is shared, for rows of doc_id, text, shared, crowded."""
+    """Packed strings of the windows whose minimiser is shared, for rows of doc_id, version, text, shared, crowded."""
     hashes = WordHash()
     for batch in batches:
         for part in slices(batch, "text"):
-            rows: list[tuple[int, bytes, int, int]] = []
-            for doc, text, shared, crowded in zip(*(part.column(n).to_pylist() for n in ("doc_id", "text", "shared", "crowded"))):
+            rows: list[tuple[int, bytes, int, int, int]] = []
+            for doc, version, text, shared, crowded in zip(*(part.column(n).to_pylist() for n in ("doc_id", "version", "text", "shared", "crowded"))):
                 words, alone = text.encode().split(), set(crowded)
                 values, at = minimisers(words, hashes)
-                cuts = np.flatnonzero(np.r_[True, at[1:] != at[:-1], True])
+                cuts = runs(values, at)
                 wanted = np.isin(values[cuts[:-1]], shared)
                 for first, last in zip(cuts[:-1][wanted].tolist(), cuts[1:][wanted].tolist()):
                     bucket = int(values[first])
                     if bucket not in alone:
-                        rows.append((bucket, b" ".join(words[first : last + WINDOW - 1]), doc, first))
+                        rows.append((bucket, b" ".join(words[first : last + WINDOW - 1]), doc, version, first))
                         continue
                     for i in range(first, last):
                         packed = b" ".join(words[i : i + WINDOW])
-                        rows.append((xxhash.xxh64_intdigest(packed) - (1 << 63), packed, doc, i))
-            columns = list(zip(*rows)) or [[]] * 4
-            types = (pa.int64(), pa.binary(), pa.int64(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "packed", "doc_id", "start"])
+                        rows.append((xxhash.xxh64_intdigest(packed) - (1 << 63), packed, doc, version, i))
+            columns = list(zip(*rows)) or [[]] * 5
+            types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in PACKED.split(", ")])
 
 
 OWNED = "bucket long, key long, owners array<long>"
@@ -125,19 +138,19 @@ def first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """doc_id and starts: the word positions of windows that a document with a smaller doc_id also has."""
+    """doc_id, version and starts: the word positions of windows that a document with a smaller doc_id also has."""
     marks = list_minimisers(texts).checkpoint()
-    uses = marks.groupBy("bucket").agg(F.count("*").alias("uses")).filter("uses > 1")
-    crowded = F.when(F.col("uses") > CROWDED, F.col("bucket"))
-    shared = marks.join(uses, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("shared"), F.collect_list(crowded).alias("crowded"))
-    packed = texts.join(shared, "doc_id").mapInArrow(pack_windows, PACKED).withColumn("key", F.xxhash64("packed"))
+    uses = marks.groupBy("bucket").agg(F.count("*").alias("uses"), F.sum("strings").alias("strings")).filter("uses > 1").drop("uses")
+    crowded = F.when(F.col("strings") > CROWDED, F.col("bucket"))
+    shared = marks.drop("strings").join(uses, "bucket").groupBy("doc_id", "version").agg(F.collect_list("bucket").alias("shared"), F.collect_list(crowded).alias("crowded"))
+    packed = texts.join(shared, ["doc_id", "version"]).mapInArrow(pack_windows, PACKED).withColumn("key", F.xxhash64("packed"))
 
     distinct = packed.groupBy("bucket", "key", "packed").agg(F.min("doc_id").alias("doc_id"))
     owners = distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(first_owners, OWNED)
     place = F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), F.col("start") + i))
-    found = packed.select("bucket", "key", "doc_id", "start").join(owners, ["bucket", "key"])
-    found = found.select("doc_id", F.filter(place, lambda at: at.isNotNull()).alias("starts")).filter(F.size("starts") > 0)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = packed.select("bucket", "key", "doc_id", "version", "start").join(owners, ["bucket", "key"])
+    found = found.select("doc_id", "version", F.filter(place, lambda at: at.isNotNull()).alias("starts")).filter(F.size("starts") > 0)
+    return found.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -146,12 +159,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     A word goes if it lies in a window of 50 words that a document with a smaller doc_id
     also has; all windows are judged on the texts as given. Kept words are joined by one
     space. Null and empty texts have no words; texts under 50 words lose none; repeats
-    within one text stay. Other columns and rows without a doc_id are left out.
+    within one text stay. Rows that repeat a doc_id are judged one by one and don't count
+    as earlier than each other. Other columns and rows without a doc_id are left out.
     """
     checkpoint_root(documents.sparkSession)
-    # All joins read the texts in this form by doc_id, so that one shuffle of them serves all.
-    texts = documents.select("doc_id", "text").filter("doc_id is not null")
-    joined = texts.join(repeated_windows(texts), "doc_id", "left")
+    # All joins read the texts in this form by the same keys, so that one shuffle of them serves all.
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text").filter("doc_id is not null")
+    joined = texts.join(repeated_windows(texts), ["doc_id", "version"], "left")
     schema = "doc_id long, n_words long, n_removed long, kept_text binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
