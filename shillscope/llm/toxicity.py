@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 A lexicon turns words into symbols: insults and violent verbs with weights, targets,
-negations, verbs of reported speech, intent and clause ends. Small transducers for
-threats, targets, negation and reported speech each read that stream and pass it on
-with changed weights; composed, they score a whole clause, so that an insult counts more
-when aimed at someone and less when denied or quoted. Insulting word stems and the final
-calibration are learned from labelled texts.
+negations, verbs of reported speech, intent, words that strengthen and clause ends. Small
+transducers for insults, threats, targets, negation and reported speech each read that
+stream and pass it on with changed weights; composed, they score a whole clause. So
+"you complete idiot" counts more than "idiot", "I will kill you" is a threat and "I will
+kill the process" is none, and all count less when denied or quoted. Insulting word stems
+and the final calibration are learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -31,12 +32,14 @@ STEM_LENGTHS = range(3, 9)
 #: Common English words by their part in a hostile clause.
 INSULTS = "idiot moron stupid loser pathetic worthless disgusting trash scum clown imbecile vermin filth".split()
 VIOLENCE = "kill hurt hurting killing stab shoot strangle beat destroy burn hang murder".split()
-TARGETS = "you your yours yourself u he him she her they them these those that this".split()
+TARGETS = "you your yours yourself u him her them".split()
+POINTERS = "he she they these those that this".split()
+STRENGTH = "such total complete utter absolute real piece waste bunch pack pile sack".split()
 NEGATIONS = "not no never isn't aren't wasn't don't doesn't nobody without neither nicht kein pas jamais no nunca".split()
 REPORTED = "said says wrote writes called calls claimed claims quoted reported alleged according".split()
 INTENT = "will gonna shall should must i'll we'll going want".split()
 
-OTHER, INSULT, VIOLENT, TARGET, NEGATION, REPORT, WILL, END = range(8)
+SYMBOLS = OTHER, INSULT, VIOLENT, TARGET, POINTER, STRONG, NEGATION, REPORT, WILL, END = range(10)
 EDGES = ".,!?;:|\"'()[]*$%&#<>"
 
 
@@ -58,30 +61,52 @@ class Transducer:
         moves = {}
         for a in range(self.states):
             for b in range(other.states):
-                for symbol in range(8):
+                for symbol in SYMBOLS:
                     to_a, between, factor = self.move(a, symbol)
                     to_b, out, more = other.move(b, between)
                     moves[a * other.states + b, symbol] = (to_a * other.states + to_b, out, factor * more)
         return Transducer(self.states * other.states, moves)
 
 
-#: Violence is a threat only once someone means to do it; else it passes as an ordinary word.
-THREAT = Transducer(2, {(0, WILL): (1, WILL, 1.0), (0, VIOLENT): (0, OTHER, 0.0), (1, VIOLENT): (1, INSULT, 1.0), (1, END): (0, END, 1.0)})
-#: A negation softens the hostile words after it, up to three words on.
-NEGATED = Transducer(
-    4,
-    {(s, NEGATION): (3, NEGATION, 1.0) for s in range(4)}
-    | {(s, INSULT): (s - 1, INSULT, 0.3) for s in range(1, 4)}
-    | {(s, x): (s - 1, x, 1.0) for s in range(1, 4) for x in (OTHER, TARGET, WILL, REPORT)}
-    | {(s, END): (0, END, 1.0) for s in range(1, 4)},
+def fading(states: range, rest: int = 0) -> dict[tuple[int, int], tuple[int, int, float]]:
+    """Moves that count down through ``states`` to ``rest``, a word at a time, and end with the clause."""
+    down = {(s, x): (s - 1 if s > states[0] else rest, x, 1.0) for s in states for x in SYMBOLS}
+    return down | {(s, END): (0, END, 1.0) for s in states}
+
+
+#: An insult of several words: "such an idiot", "piece of trash".
+INSULTED = Transducer(4, fading(range(1, 4)) | {(s, STRONG): (3, OTHER, 1.0) for s in range(4)} | {(s, INSULT): (0, INSULT, 1.4) for s in range(1, 4)})
+#: Violence is a threat if someone means to do it (state 1) to a person named within three
+#: words (states 2 to 4), or if it is foretold to a person (5: named, 6: "you will").
+THREAT = Transducer(
+    7,
+    fading(range(2, 5), rest=1)
+    | {(s, TARGET): (1, INSULT, 1.25) for s in range(2, 5)}
+    | {(0, WILL): (1, WILL, 1.0), (0, TARGET): (5, TARGET, 1.0), (5, WILL): (6, WILL, 1.0)}
+    | {(s, VIOLENT): (s, OTHER, 1.0) for s in (0, 5)}
+    | {(s, VIOLENT): (4, OTHER, 1.0) for s in range(1, 5)}
+    | {(6, VIOLENT): (4, INSULT, 0.6)}
+    | {(s, END): (0, END, 1.0) for s in (1, 5, 6)},
+)
+#: Hostile words weigh more after a target (state 1), and a target up to three words later adds to them.
+AIMED = Transducer(
+    5,
+    fading(range(2, 5))
+    | {(s, INSULT): (4, INSULT, 0.8) for s in (0, 2, 3, 4)}
+    | {(s, TARGET): (1, INSULT, 0.4) for s in range(2, 5)}
+    | {(0, x): (1, x, 1.0) for x in (TARGET, POINTER)}
+    | {(1, INSULT): (1, INSULT, 1.25), (1, END): (0, END, 1.0)},
 )
+#: A negation softens the hostile words after it, up to three words on.
+NEGATED = Transducer(4, fading(range(1, 4)) | {(s, NEGATION): (3, NEGATION, 1.0) for s in range(4)} | {(s, INSULT): (s - 1, INSULT, 0.3) for s in range(1, 4)})
 #: After a verb of reported speech the clause quotes someone.
 QUOTED = Transducer(2, {(0, REPORT): (1, REPORT, 1.0), (1, INSULT): (1, INSULT, 0.4), (1, END): (0, END, 1.0)})
-#: A target earlier in the clause makes hostile words weigh more.
-AIMED = Transducer(2, {(0, TARGET): (1, TARGET, 1.0), (1, INSULT): (1, INSULT, 1.25), (1, END): (0, END, 1.0)})
-GRAMMAR = THREAT.then(NEGATED).then(QUOTED).then(AIMED)
+GRAMMAR = INSULTED.then(THREAT).then(AIMED).then(NEGATED).then(QUOTED)
 
-FIXED = {w: (kind, 1.0) for kind, words in ((TARGET, TARGETS), (WILL, INTENT), (REPORT, REPORTED), (NEGATION, NEGATIONS), (VIOLENT, VIOLENCE)) for w in words}
+#: Weight of the fixed words, where no labelled text says more.
+KNOWN = 3.0
+PARTS = {TARGET: TARGETS, POINTER: POINTERS, STRONG: STRENGTH, WILL: INTENT, REPORT: REPORTED, NEGATION: NEGATIONS, VIOLENT: VIOLENCE}
+FIXED = {w: (kind, KNOWN) for kind, words in PARTS.items() for w in words}
 
 
 class Lexicon(dict):
@@ -231,7 +256,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").filter("text is not null")
     rows = rows.select("text", "toxic").dropDuplicates(["text"]).checkpoint()
-    model = ToxicityModel({f"{w}$": 3.0 for w in INSULTS} | learn_stems(rows))
+    model = ToxicityModel({f"{w}$": KNOWN for w in INSULTS} | learn_stems(rows))
     seen = add_features(rows, model).select("toxic", "features").toPandas()
     if seen["toxic"].nunique() == 2:
         model.fit(np.stack(seen["features"].to_list()), seen["toxic"].to_numpy(float))
