@@ -34,6 +34,8 @@ from shillscope.sources.tables import checkpoint_root
 ROUNDS = (((0,), 0.015, 0.0075), ((1, 2, 3), 0.01, 0.0002))
 #: Windows a step, and steps that are worth a task of their own.
 BATCH, STEPS = 128, 200
+#: Windows worked on at once: few enough for their intermediate results to stay in a core's cache.
+AT_ONCE = 32
 #: Weight changes are summed as whole multiples of 1 / PARTS, so that their order doesn't matter.
 PARTS = 1 << 24
 #: Words whose counts every task holds; all others are joined.
@@ -41,6 +43,8 @@ COMMON = 300_000
 WINDOW, FRESH, WIDTH = 32, 24, 16
 #: A subword id is four digits to this base.
 DIGITS, BASE = 4, 15
+#: The tokenizer fills arrays directly only if it has a special token.
+UNUSED = "<|unused|>"
 START, END = BASE**DIGITS - 1, BASE**DIGITS - 2
 #: Adds up what belongs to one digit.
 DIGIT_SUMS = np.repeat(np.eye(DIGITS, dtype=np.float32), BASE, 0)
@@ -48,12 +52,15 @@ DIGIT_SUMS = np.repeat(np.eye(DIGITS, dtype=np.float32), BASE, 0)
 
 @lru_cache(maxsize=1)
 def tokenizer(ranks_path: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=PATTERN, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
+    """The tokenizer of a rank file; its one special token is never allowed, so it is read as plain text."""
+    ranks = load_ranks(ranks_path)
+    return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={UNUSED: len(ranks)})
 
 
 def subwords(text: str | None, ranks_path: str) -> np.ndarray:
-    """A text's subword ids and its end."""
-    return np.array([*tokenizer(ranks_path).encode_ordinary(text or ""), END], np.int64)
+    """A text's subword ids and its end, two bytes each."""
+    ids = tokenizer(ranks_path).encode_to_numpy(text or "", disallowed_special=())
+    return np.append(ids.astype(np.uint16), np.uint16(END))
 
 
 def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,10 +131,14 @@ class AttentionModel:
         return self._start_of
 
     def tabulate(self) -> None:
-        """Work out once what each id contributes to embedding, query, key and value."""
-        p = self.p
-        mix = np.hstack([np.eye(WIDTH, dtype=np.float32), p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"]])
-        self.of_id, self.of_place = digit_tables()[1] @ p["e"] @ mix, p["place"] @ mix
+        """Work out once what each id contributes as a given one and as the predicted one.
+
+        A given id adds to embedding, query, key and value, the value as it leaves the head.
+        """
+        p, (at, ones) = self.p, digit_tables()
+        mix = np.hstack([np.eye(WIDTH, dtype=np.float32), p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"] @ p["o"]])
+        self.of_id, self.of_place = ones @ p["e"] @ mix, p["place"] @ mix
+        self.of_target, self.start_total = ones @ p["u"].T, np.take_along_axis(self.start_of, at, 1).sum(1)
 
     def log10(self, rows: np.ndarray, fresh: np.ndarray) -> np.ndarray:
         """log10 probability of the predictions that count, window by window."""
@@ -141,26 +152,33 @@ class AttentionModel:
         z = np.matmul(a, v, out=self.room("z", n, WINDOW, WIDTH))
         z /= a @ np.ones((WINDOW, 1), np.float32)
         places = np.flatnonzero(fresh)
-        h = (x + z @ self.p["o"]).reshape(-1, WIDTH)[places]
+        z += x
+        h = self.rows_of(z.reshape(-1, WIDTH), places, "h")
         target = rows[:, 1:].ravel()[places]
+        total = np.einsum("ij,ij->i", h, self.rows_of(self.of_target, target, "t")) + self.start_total[target]
         values = np.matmul(h, self.p["u"], out=self.room("d", len(h), DIGITS * BASE))
         values += self.rows_of(self.start_of, target, "b")
-        total = np.take_along_axis(values, digit_tables()[0][target], 1).sum(1)
-        total -= np.log(np.exp(values, out=values) @ DIGIT_SUMS).sum(1)
+        total -= np.log(np.exp(values, out=values) @ DIGIT_SUMS) @ np.ones(DIGITS, np.float32)
         return total / np.float32(math.log(10))
 
     def gradients(self, rows: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean loss over all predictions of the windows."""
+        parts = [self.slopes(rows[i : i + AT_ONCE]) for i in range(0, len(rows), AT_ONCE)]
+        return {n: sum(part[n] for part in parts) / np.float32(rows[:, 1:].size) for n in self.p}
+
+    def slopes(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the summed loss over all predictions of a few windows."""
         p, room, (_, ones) = self.p, self.room, digit_tables()
         n, given, target = len(rows), rows[:, :-1].ravel(), rows[:, 1:].ravel()
         t, flat, cube = len(given), (len(given), WIDTH), (n, WINDOW, WIDTH)
         scale = np.float32(WIDTH**-0.5)
+        mix = np.hstack([p["q"] * scale, p["k"], p["v"]])
         digits = self.rows_of(ones, given, "digits")
         x = np.matmul(digits, p["e"], out=room("x", *flat))
         x.reshape(cube)[:] += p["place"]
-        q, k, v = (np.matmul(x, p[c], out=room(c, *flat)).reshape(cube) for c in "qkv")
+        made = np.matmul(x, mix, out=room("qkv", t, 3 * WIDTH)).reshape(n, WINDOW, -1)
+        q, k, v = (made[..., i * WIDTH : (i + 1) * WIDTH] for i in range(3))
         a = np.matmul(q, k.transpose(0, 2, 1), out=room("a", n, WINDOW, WINDOW))
-        a *= scale
         a += self.mask
         np.exp(a, out=a)
         a /= a @ np.ones((WINDOW, 1), np.float32)
@@ -172,18 +190,19 @@ class AttentionModel:
         np.exp(d, out=d)
         d *= np.matmul(1 / (d @ DIGIT_SUMS), DIGIT_SUMS.T, out=room("b", t, DIGITS * BASE))
         d -= self.rows_of(ones, target, "b")
-        d /= np.float32(t)
         dh = np.matmul(d, p["u"].T, out=room("dh", *flat))
         g = {"u": h.T @ d, "o": z.reshape(flat).T @ dh}
         dz = np.matmul(dh, p["o"].T, out=room("dz", *flat)).reshape(cube)
         ds = np.matmul(dz, v.transpose(0, 2, 1), out=room("ds", n, WINDOW, WINDOW))
-        ds -= (dz * z).sum(-1, keepdims=True)
+        ds -= np.einsum("nij,nij->ni", dz, z)[..., None]
         ds *= a
-        ds *= scale
-        for c, left, right in (("q", ds, k), ("k", ds.transpose(0, 2, 1), q), ("v", a.transpose(0, 2, 1), dz)):
-            back = np.matmul(left, right, out=room("back", *cube)).reshape(flat)
-            g[c] = x.T @ back
-            dh += np.matmul(back, p[c].T, out=room("dx", *flat))
+        back = room("back", n, WINDOW, 3 * WIDTH)
+        for i, (left, right) in enumerate(((ds, k), (ds.transpose(0, 2, 1), q), (a.transpose(0, 2, 1), dz))):
+            np.matmul(left, right, out=back[..., i * WIDTH : (i + 1) * WIDTH])
+        back = back.reshape(t, -1)
+        g |= dict(zip("qkv", np.hsplit(x.T @ back, 3)))
+        g["q"] *= scale
+        dh += np.matmul(back, mix.T, out=room("dx", *flat))
         return g | {"place": dh.reshape(cube).sum(0), "e": digits.T @ dh}
 
     def start_from(self, uses: np.ndarray) -> None:
@@ -209,18 +228,18 @@ class AttentionModel:
 
         The learning rate falls from ``first`` to ``last`` over ``steps`` steps and then stays.
         """
-        m, v = ({n: np.zeros_like(w) for n, w in self.p.items()} for _ in range(2))
+        m, v = np.zeros((2, len(self.weights())), np.float32)
         seen = 0
         for step, rows in enumerate(batches, 1):
             seen += len(rows)
             rate = max(last, first + (last - first) * step / steps)
-            for n, g in self.gradients(rows).items():
-                m[n] += np.float32(0.1) * (g - m[n])
-                v[n] += np.float32(0.01) * (g * g - v[n])
-                self.p[n] -= np.float32(rate / (1 - 0.9**step)) * m[n] / (np.sqrt(v[n] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+            g = np.concatenate([slope.ravel() for slope in self.gradients(rows).values()])
+            m += np.float32(0.1) * (g - m)
+            v += np.float32(0.01) * (g * g - v)
+            self.add(np.float32(-rate / (1 - 0.9**step)) * m / (np.sqrt(v / np.float32(1 - 0.99**step)) + np.float32(1e-8)))
         return seen
 
-    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
+    def score(self, texts: list[np.ndarray], at_once: int = AT_ONCE) -> np.ndarray:
         """log10 probability of each text, given as ids up to its end."""
         if not hasattr(self, "of_id"):
             self.tabulate()
@@ -238,7 +257,7 @@ def encode_texts(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [subwords(t, ranks_path).astype(np.uint16).tobytes() for t in part.column("text").to_pylist()]
+                ids = [subwords(t, ranks_path).tobytes() for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learned"), pa.array(ids, pa.binary())], ["doc_id", "learned", "ids"])
 
     return run
@@ -393,8 +412,10 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str) -> Data
                 for doc, text in zip(docs, texts):
                     words = (text or "").encode().lower().split() + [b""]
                     values = list(map(value, words))
-                    rare = Counter(w for w, x in zip(words, values) if x is None)
-                    known = [x for x in values if x is not None]
+                    rare, known = {}, values
+                    if None in values:
+                        rare = Counter(w for w, x in zip(words, values) if x is None)
+                        known = [x for x in values if x is not None]
                     # No word starts with a space, so this row meets no count and stays with its text.
                     rows.append((doc, b" %d" % doc, 0, len(words), len(known), math.fsum(known)))
                     rows += [(doc, w, n, 0, 0, 0.0) for w, n in rare.items()]
