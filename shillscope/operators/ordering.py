@@ -24,6 +24,20 @@ MID = "_seq_mid"
 _PID = PID
 _MID = MID
 
+#: File segments whose offsets are sent to every task at most; about 25 MB.
+BROADCAST_SEGMENTS = 100_000
+
+
+def join_offsets(rows: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the offset of their file segment, without a shuffle of the rows while the segments are few.
+
+    ``offsets`` has one row per segment, so it grows with the number of files; it is worked
+    out once and counted. Beyond BROADCAST_SEGMENTS both sides meet by their keys, a file at a time.
+    """
+    checkpoint_root(rows.sparkSession)
+    offsets = offsets.checkpoint()
+    return rows.join(F.broadcast(offsets) if offsets.count() <= BROADCAST_SEGMENTS else offsets, keys)
+
 
 def sequential_ids(df: DataFrame, out_col: str = "seq") -> DataFrame:
     """Add a gapless zero-based position in stored order (file path, then row index).
@@ -39,12 +53,11 @@ def sequential_ids(df: DataFrame, out_col: str = "seq") -> DataFrame:
         F.min(SOURCE_ROW).alias("_seg_row0"),
         F.count(F.lit(1)).alias("_seg_n"),
     )
-    # One row per file segment (about one per 128 MB of input): small enough for one task,
-    # and broadcast so the rows themselves are never shuffled.
+    # One row per file segment (about one per 128 MB of input): small enough for one task.
     order = Window.orderBy(SOURCE_FILE, "_seg_row0").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.withColumn("_seg_off", F.coalesce(F.sum("_seg_n").over(order), F.lit(0)))
     return (
-        tagged.join(F.broadcast(offsets.select(_PID, SOURCE_FILE, "_seg_mid0", "_seg_off")), [_PID, SOURCE_FILE])
+        join_offsets(tagged, offsets.select(_PID, SOURCE_FILE, "_seg_mid0", "_seg_off"), [_PID, SOURCE_FILE])
         .withColumn(out_col, F.col("_seg_off") + F.col(_MID) - F.col("_seg_mid0"))
         .drop(_PID, _MID, "_seg_mid0", "_seg_off")
     )
@@ -83,14 +96,11 @@ def number_staged_rows(staged: DataFrame, out_col: str = "seq") -> DataFrame:
     runs = t.groupBy("_stg_file", SOURCE_FILE).agg(
         F.min("_stg_row").alias("_run_stg0"), F.min(SOURCE_ROW).alias("_run_row0"), F.count(F.lit(1)).alias("_run_n")
     )
-    # One row per written file and source file: small enough for one task, and broadcast
-    # so the staged rows are never shuffled.
+    # One row per written file and source file: small enough for one task.
     order = Window.orderBy(SOURCE_FILE, "_run_row0").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_run_off", F.coalesce(F.sum("_run_n").over(order), F.lit(0)))
     return (
-        t.join(
-            F.broadcast(offsets.select("_stg_file", SOURCE_FILE, "_run_stg0", "_run_off")), ["_stg_file", SOURCE_FILE]
-        )
+        join_offsets(t, offsets.select("_stg_file", SOURCE_FILE, "_run_stg0", "_run_off"), ["_stg_file", SOURCE_FILE])
         .withColumn(out_col, F.col("_run_off") + F.col("_stg_row") - F.col("_run_stg0"))
         .drop("_stg_file", "_stg_row", "_run_stg0", "_run_off")
     )
