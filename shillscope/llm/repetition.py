@@ -8,6 +8,9 @@ the longest one decide whether a text repeats itself too much.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +21,33 @@ from shillscope.llm.batches import add_columns
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
+SPACE = re.compile(b"[" + SPACES + b"]")
 
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 
 
+def common_words(codes: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, known: int) -> np.ndarray:
+    """How many words the passages from a and from b on share: ``known`` at least, ``most`` at most."""
+    common = np.full(len(a), known)
+    going = np.arange(len(a))
+    for _ in range(64):
+        going = going[common[going] < most[going]]
+        going = going[codes[a[going] + common[going]] == codes[b[going] + common[going]]]
+        common[going] += 1
+    # The few pairs that still agree are long: compare them in growing stretches.
+    for i in going:
+        at, size = common[i], 64
+        while at < most[i]:
+            size = min(2 * size, most[i] - at)
+            differ = codes[a[i] + at : a[i] + at + size] != codes[b[i] + at : b[i] + at + size]
+            if differ.any():
+                at += differ.argmax()
+                break
+            at += size
+        common[i] = at
+    return common
+
+
 def repeat_lengths(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each word, how many words from it on occur again elsewhere in its own text.
 
@@ -45,8 +71,9 @@ def repeat_lengths(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     order, place, sizes = ranked(text * (int(codes.max()) + 1) + codes)
     rank = np.empty(n, np.int64)
     rank[order] = place
-    levels, open_ = [np.r_[rank, -1]], order[sizes > 1]
-    step = 1
+    open_, step = order[sizes > 1], 1
+    shared = 1 << (WINDOW.bit_length() - 1)
+    passage = None
     while len(open_):
         follows = np.where(left[open_] > step, rank[np.minimum(open_ + step, n - 1)] + 1, 0)
         before = rank[open_]
@@ -54,27 +81,32 @@ def repeat_lengths(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         moved, old = open_[order], before[order]
         group = np.flatnonzero(np.r_[True, old[1:] != old[:-1]])
         start = np.repeat(group, np.diff(np.r_[group, len(old)]))
-        rank = rank.copy()
         rank[moved] = old + place - start
-        levels.append(np.r_[rank, -1])
         open_ = moved[sizes > 1]
         step *= 2
+        if step == shared:
+            passage = rank.copy()
 
-    longest = np.zeros(n, np.int64)
-    deep = WINDOW.bit_length() - 1
-    if len(levels) <= deep:
-        return longest
+    if passage is None:
+        return np.zeros(n, np.int64)
     suffixes = np.empty(n, np.int64)
     suffixes[rank] = np.arange(n)
-    a, b = suffixes[:-1], suffixes[1:]
-    same = levels[deep][a] == levels[deep][b]
-    a, b = a[same], b[same]
-    common = np.zeros(len(a), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        equal = levels[k][np.minimum(a + common, n)] == levels[k][np.minimum(b + common, n)]
-        common[equal] += 1 << k
-    np.maximum.at(longest, a, common)
-    np.maximum.at(longest, b, common)
+    before = np.empty(n, np.int64)
+    before[suffixes[1:]], before[suffixes[0]] = suffixes[:-1], suffixes[0]
+    # Where a passage and its neighbour follow the same word, they share one word less than the
+    # passages from that word on; only the others are compared.
+    at = np.arange(n)
+    first = np.r_[True, text[1:] != text[:-1]]
+    follows = (text[before] == text) & (before != at) & ~first & ~first[before] & (codes[at - 1] == codes[before - 1])
+    pairs = np.flatnonzero(~follows & (passage[before] == passage) & (before != at))
+    other = before[pairs]
+    common = np.zeros(n, np.int64)
+    common[pairs] = common_words(codes, pairs, other, np.minimum(left[pairs], left[other]), shared)
+    compared = np.maximum.accumulate(np.where(follows, 0, at))
+    common = common[compared] - (at - compared)
+    common[common < WINDOW] = 0
+    longest = common.copy()
+    longest[suffixes[:-1]] = np.maximum(longest[suffixes[:-1]], common[suffixes[1:]])
     return longest
 
 
@@ -88,13 +120,29 @@ def covered(lengths_at: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
+def words_of(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text, about ``size`` bytes at a time."""
+    start = 0
+    while start < len(data):
+        space = SPACE.search(data, start + size)
+        end = space.start() if space else len(data)
+        yield data[start:end].split()
+        start = end
+
+
 def text_stats(texts: list) -> list[list]:
     """The STATS of each text; a null text counts as empty."""
     data = [(t or "").encode() for t in texts]
-    words = [d.split() for d in data]
-    lengths = np.array([len(w) for w in words])
+    lengths = np.zeros(len(data), np.int64)
     numbers: dict[bytes, int] = {}
-    codes = np.fromiter((numbers.setdefault(w, len(numbers)) for ws in words for w in ws), np.int64, int(lengths.sum()))
+
+    def numbered() -> Iterator[int]:
+        for i, d in enumerate(data):
+            for words in words_of(d):
+                lengths[i] += len(words)
+                yield from [numbers.setdefault(w, len(numbers)) for w in words]
+
+    codes = np.fromiter(numbered(), np.int64)
     longest = repeat_lengths(codes, lengths)
     ends = np.cumsum(lengths)
     inside = np.r_[0, np.cumsum(covered(longest))]
