@@ -68,6 +68,10 @@ def test_forest_scores_exactly_the_held_out_rows(spark, sf001, monkeypatch):
     assert mt.roc_auc(scores, "Class", "fraud_proba").first()["roc_auc"] > 0.7
 
 
+def test_forest_rows_remember_their_nodes():
+    assert cl.random_forest().getCacheNodeIds()
+
+
 def test_boosted_presets_are_judged_on_the_validation_rows(spark, sf001, monkeypatch):
     # Ten rounds instead of 200 are enough to tell whether the trees learn.
     monkeypatch.setattr(cl, "BOOSTED_PRESETS", {n: p | {"maxIter": 10} for n, p in cl.BOOSTED_PRESETS.items()})
