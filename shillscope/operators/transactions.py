@@ -161,6 +161,11 @@ class LinearFraudModel:
             z = z + F.lit(w) * scaled[f]
         return z
 
+    def unscaled_weights(self) -> tuple[list[float], float]:
+        """Coefficients and intercept that give the same logit from feature values before scaling."""
+        weights = [w / s for w, s in zip(self.coef, self.scale)]
+        return weights, self.intercept - sum(w * c for w, c in zip(weights, self.center))
+
 
 def risk_tier(p: Column) -> Column:
     return F.when(p >= HIGH_TIER, "HIGH").when(p >= SERVING_THRESHOLD, "MEDIUM").otherwise("LOW")

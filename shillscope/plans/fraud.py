@@ -310,13 +310,14 @@ def agnostic_attributions(spark: SparkSession, data_dir: str, seed: int = 42) ->
     background = np.array(
         [r._x for r in rows.orderBy(F.xxhash64(F.lit(seed), "txn_id"), "txn_id").limit(BACKGROUND_ROWS).collect()]
     )
-    center, scale, coef = (np.array(v) for v in (model.center, model.scale, model.coef))
-    intercept = model.intercept
+    # Thousands of evaluations a row: one product each, without scaling the values every time.
+    weights, intercept = model.unscaled_weights()
+    weights = np.array(weights)
     names = model.features
     d = len(names)
 
     def predict(m: np.ndarray) -> np.ndarray:
-        return 1.0 / (1.0 + np.exp(-(intercept + ((m - center) / scale) @ coef)))
+        return 1.0 / (1.0 + np.exp(-(intercept + m @ weights)))
 
     def explain(batches):
         for pdf in batches:
