@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from shillscope.operators.attribution import exact_shapley, forest_leaves, tree_shap_batch
+from shillscope.operators.attribution import COUNTED_FEATURES, distinct_patterns, exact_shapley, forest_leaves, tree_shap_batch
 
 
 def test_tree_shap_matches_enumeration_and_adds_up(spark):
@@ -24,6 +24,7 @@ def test_tree_shap_matches_enumeration_and_adds_up(spark):
     path = tempfile.mkdtemp(prefix="forest-") + "/m"
     model.write().save(path)
     trees, base = forest_leaves(spark, path)
+    assert all(leaf.value > 0 and len(conds) <= 2 for leaves in trees for leaf in leaves for conds in leaf.conditions)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas()
 
     def expected(x, known):
@@ -55,6 +56,14 @@ def test_tree_shap_matches_enumeration_and_adds_up(spark):
         assert abs(row.sum() + base - r.p) < 1e-9
 
 
+def test_patterns_are_the_same_counted_or_sorted():
+    rng = np.random.default_rng(3)
+    for bits in (1, 5, COUNTED_FEATURES, COUNTED_FEATURES + 1, 30):
+        codes = rng.integers(0, 1 << bits, 500)
+        patterns, position = distinct_patterns(codes, bits)
+        assert (np.diff(patterns) > 0).all() and (patterns[position] == codes).all()
+
+
 def test_sampled_shapley_adds_up_and_is_exact_for_additive_models():
     from shillscope.operators.attribution import row_permutations, sampled_shapley_batch
 
