@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
 from shillscope.operators import classifiers as cl
 from shillscope.operators import metrics as mt
@@ -72,6 +74,19 @@ def test_forest_rows_remember_their_nodes():
     assert cl.random_forest().getCacheNodeIds()
 
 
+def test_quality_scores_each_row_once(spark, tmp_path):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def predict(i):
+        scored.add(1)
+        return Vectors.dense([1 - i / 40, i / 40])
+
+    rows = spark.range(40).select((F.col("id") >= 20).cast("double").alias("label"), predict("id").alias("probability"))
+    row = training._quality(rows, "made_up", "test", str(tmp_path)).first()
+    assert (row["n"], row["roc_auc"], row["f1"], scored.value) == (40, 1.0, 1.0, 40)
+
+
 def test_boosted_presets_are_judged_on_the_validation_rows(spark, sf001, monkeypatch):
     # Ten rounds instead of 200 are enough to tell whether the trees learn.
     monkeypatch.setattr(cl, "BOOSTED_PRESETS", {n: p | {"maxIter": 10} for n, p in cl.BOOSTED_PRESETS.items()})
