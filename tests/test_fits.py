@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shillscope.operators import classifiers as cl
 from shillscope.operators import metrics as mt
 from shillscope.operators import text_model as tm
+from shillscope.operators.ordering import even_partitions
 from shillscope.plans import fraud, training
 
 
@@ -87,6 +88,15 @@ def test_quality_scores_each_row_once(spark, tmp_path):
     assert (row["n"], row["roc_auc"], row["f1"], scored.value) == (40, 1.0, 1.0, 40)
 
 
+def test_partitions_are_evened_out_when_cores_would_wait(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for before, after in ((1, 1), (cores, cores), (cores + 1, cores), (8 * cores, 8 * cores)):
+        rows = even_partitions(spark.range(0, 1000, 1, before))
+        assert rows.rdd.getNumPartitions() == after and rows.count() == 1000
+    sizes = even_partitions(spark.range(0, 1000, 1, cores + 1)).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert max(sizes) - min(sizes) <= cores + 1
+
+
 def test_boosted_presets_are_judged_on_the_validation_rows(spark, sf001, monkeypatch):
     # Ten rounds instead of 200 are enough to tell whether the trees learn.
     monkeypatch.setattr(cl, "BOOSTED_PRESETS", {n: p | {"maxIter": 10} for n, p in cl.BOOSTED_PRESETS.items()})
