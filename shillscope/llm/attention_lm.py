@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from collections.abc import Callable, Iterator
 from copy import deepcopy
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,10 @@ AT_ONCE = 32
 PARTS = 1 << 24
 #: Words whose counts every task holds; all others are joined.
 COMMON = 300_000
+#: Bytes of text whose words are looked up at once.
+TOGETHER = 12 << 20
+#: Words that a task holds to count them.
+COUNTED = 2_000_000
 WINDOW, FRESH, WIDTH = 32, 24, 16
 #: A subword id is four digits to this base.
 DIGITS, BASE = 4, 15
@@ -63,20 +67,73 @@ def subwords(text: str | None, ranks_path: str) -> np.ndarray:
     return np.append(ids.astype(np.uint16), np.uint16(END))
 
 
-def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of WINDOW + 1 ids, and which of their predictions count.
+@lru_cache(maxsize=1)
+def token_bytes(ranks_path: str) -> np.ndarray:
+    """How many bytes each subword id stands for."""
+    ranks = load_ranks(ranks_path)
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return sizes
+
+
+def subwords_of(texts: pa.Array, ranks_path: str) -> pa.Array:
+    """``subwords`` of many texts as binary values, each different word encoded once.
+
+    No match of the split pattern reaches over a space that something other than white space
+    follows, so texts are cut there. A text with other spaces is encoded in one piece.
+    """
+    texts = pc.fill_null(texts, "")
+    pieces = pc.split_pattern(texts, " ")
+    starts = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py()
+    made = pieces.flatten().dictionary_encode()
+    codes, words = made.indices.to_numpy().astype(np.int64), made.dictionary
+    first = pc.utf8_slice_codeunits(words, 0, 1)
+    spaced = pc.or_(pc.equal(first, ""), pc.utf8_is_space(first))
+    loose = spaced.to_numpy(zero_copy_only=False)[codes]
+    loose[starts] = False
+    whole = np.logical_or.reduceat(loose, starts)
+    heads = pc.if_else(pa.array(whole), texts, words.take(pa.array(codes[starts])))
+    heads = [subwords(head, ranks_path)[:-1] for head in heads.to_pylist()]
+
+    # All words in one call; where each begins follows from the bytes that its ids stand for.
+    words = pc.if_else(spaced, ".", words)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+    ids = tokenizer(ranks_path).encode_to_numpy(" " + joined, disallowed_special=())
+    ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+    ends = np.searchsorted(np.cumsum(token_bytes(ranks_path)[ids]), ends) + 1
+    sizes = np.r_[np.diff(ends, prepend=0), [len(h) for h in heads], 1]
+    table = np.concatenate([ids.astype(np.uint16), *heads, [np.uint16(END)]])
+
+    # A text is its first piece, its other words and its end.
+    codes[starts] = len(words) + np.arange(len(texts))
+    kept = ~np.repeat(whole, np.diff(starts, append=len(codes)))
+    kept[starts] = True
+    last = np.cumsum(np.add.reduceat(kept, starts, dtype=np.int64))
+    codes = np.insert(codes[kept], last, len(sizes) - 1)
+    lengths = sizes[codes]
+    stops = np.cumsum(lengths)
+    at = np.repeat((np.cumsum(sizes) - sizes)[codes] - stops + lengths, lengths) + np.arange(stops[-1])
+    offsets = np.r_[0, stops[last + np.arange(len(texts))]] * 2
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(table[at])])
+
+
+def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of WINDOW + 1 ids, which of their predictions count, and the text of each window.
 
     Each window adds FRESH new predictions; the ones before them are context. The first
-    window starts from a start mark, the last is padded.
+    window of a text starts from a start mark, the last is padded.
     """
-    n = len(ids)
-    count = 1 + max(0, math.ceil((n - WINDOW) / FRESH))
-    padded = np.full(WINDOW + 1 + (count - 1) * FRESH, START)
-    padded[1 : n + 1] = ids
-    rows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::FRESH]
-    target = np.arange(WINDOW) + FRESH * np.arange(count)[:, None]
-    fresh = (target < n) & ((np.arange(WINDOW) >= WINDOW - FRESH) | (np.arange(count) == 0)[:, None])
-    return rows, fresh
+    lengths = np.array([len(t) for t in texts])
+    count = 1 + np.maximum(0, -((WINDOW - lengths) // FRESH))
+    room = WINDOW + 1 + (count - 1) * FRESH
+    starts, text = np.cumsum(room) - room, np.repeat(np.arange(len(texts)), count)
+    padded = np.full(room.sum(), START)
+    padded[np.repeat(starts + 1 - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] = np.concatenate(texts)
+    first = FRESH * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
+    rows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[starts[text] + first]
+    place = np.arange(WINDOW)
+    fresh = (place < (lengths[text] - first)[:, None]) & ((place >= WINDOW - FRESH) | (first == 0)[:, None])
+    return rows, fresh, text
 
 
 def digits_of(ids: np.ndarray) -> list[np.ndarray]:
@@ -142,14 +199,17 @@ class AttentionModel:
 
     def log10(self, rows: np.ndarray, fresh: np.ndarray) -> np.ndarray:
         """log10 probability of the predictions that count, window by window."""
-        n = len(rows)
+        n, mask = len(rows), self.mask
         made = self.rows_of(self.of_id, rows[:, :-1].ravel(), "made").reshape(n, WINDOW, -1)
         made += self.of_place
         x, q, k, v = (made[..., i * WIDTH : (i + 1) * WIDTH] for i in range(4))
-        a = np.matmul(q, k.transpose(0, 2, 1), out=self.room("a", n, WINDOW, WINDOW))
-        a += self.mask
+        if not fresh[:, :-FRESH].any():  # what is only context asks for nothing
+            x, q, mask, fresh, rows = x[:, -FRESH:], q[:, -FRESH:], mask[-FRESH:], fresh[:, -FRESH:], rows[:, -FRESH - 1 :]
+        asked = len(mask)
+        a = np.matmul(q, k.transpose(0, 2, 1), out=self.room(f"a{asked}", n, asked, WINDOW))
+        a += mask
         np.exp(a, out=a)
-        z = np.matmul(a, v, out=self.room("z", n, WINDOW, WIDTH))
+        z = np.matmul(a, v, out=self.room(f"z{asked}", n, asked, WIDTH))
         z /= a @ np.ones((WINDOW, 1), np.float32)
         places = np.flatnonzero(fresh)
         z += x
@@ -243,22 +303,33 @@ class AttentionModel:
         """log10 probability of each text, given as ids up to its end."""
         if not hasattr(self, "of_id"):
             self.tabulate()
-        made = [windows(t) for t in texts]
-        rows, fresh = np.concatenate([w for w, _ in made]), np.concatenate([f for _, f in made])
+        rows, fresh, text = windows(texts)
+        order = np.argsort(~fresh[:, 0], kind="stable")  # windows without context come first
+        rows, fresh, text = rows[order], fresh[order], text[order]
         points = np.concatenate([self.log10(rows[i : i + at_once], fresh[i : i + at_once]) for i in range(0, len(rows), at_once)])
-        sums = np.r_[0.0, np.cumsum(points, dtype=np.float64)]
-        ends = np.cumsum([len(t) for t in texts])
-        return sums[ends] - sums[ends - [len(t) for t in texts]]
+        return np.bincount(np.repeat(text, fresh.sum(1)), points, len(texts))
+
+
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about TOGETHER bytes, so that a word that comes again is worked on once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for part in slices(batch, "text"):
+            held.append(part)
+            if sum(p.nbytes for p in held) > TOGETHER:
+                yield pa.concat_batches(held)
+                held.clear()
+    if held:
+        yield pa.concat_batches(held)
 
 
 def encode_texts(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to subword ids of two bytes each; the other columns pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids = [subwords(t, ranks_path).tobytes() for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learned"), pa.array(ids, pa.binary())], ["doc_id", "learned", "ids"])
+        for part in together(batches):
+            ids = subwords_of(part.column("text"), ranks_path)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("learned"), ids], ["doc_id", "learned", "ids"])
 
     return run
 
@@ -339,21 +410,26 @@ def fit_model(encoded: DataFrame) -> AttentionModel:
     return model
 
 
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """White-space words of each text, A-Z in lower case, and one empty word for its end."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), " ", "")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """word and uses: white-space words, A-Z in lower case, and one empty word per text for its end."""
-    counts: Counter = Counter()
+    """word and uses, counted over about COUNTED words at a time."""
+    held: list[pa.Array] = []
 
     def made() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "uses"])
+        words, uses = pc.value_counts(pa.chunked_array(held, pa.string())).flatten()
+        held.clear()
+        return pa.RecordBatch.from_arrays([words.cast(pa.binary()), uses], ["word", "uses"])
 
     for batch in batches:
         for part in slices(batch, "text"):
-            for text in part.column("text").to_pylist():
-                counts.update((text or "").encode().lower().split())
-                counts[b""] += 1
-            if len(counts) > COMMON:
+            held.append(words_of(part.column("text")).flatten())
+            if sum(map(len, held)) > COUNTED:
                 yield made()
-                counts.clear()
     yield made()
 
 
@@ -379,6 +455,27 @@ def commonest(counts: DataFrame, most: int = COMMON) -> dict[bytes, int]:
 SCORED = "doc_id long, word binary, uses long, n_tokens long, n_known long, base_score double"
 
 
+def score_words(docs: pa.Array, texts: pa.Array, common: dict[bytes, float]) -> pa.RecordBatch:
+    """Rows of SCORED: one per text with what its common words add up to, and one for each other word in it."""
+    words = words_of(texts)
+    text_of, made = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
+    codes, names = made.indices.to_numpy(), made.dictionary.cast(pa.binary())
+    values = np.array([common.get(w, np.nan) for w in names.to_numpy(zero_copy_only=False).tolist()])[codes]
+    rare = np.isnan(values)
+    n_tokens, n_rare = np.bincount(text_of, minlength=len(texts)), np.bincount(text_of[rare], minlength=len(texts))
+    sums = np.bincount(text_of, np.where(rare, 0.0, values), len(texts))
+    pairs, uses = np.unique(text_of[rare].astype(np.int64) * len(names) + codes[rare], return_counts=True)
+    # No word starts with a space, so a text's own row meets no count and stays with its text.
+    own = pc.binary_join_element_wise("", docs.cast(pa.string()), " ").cast(pa.binary())
+    none = np.zeros(len(pairs), np.int64)
+    columns = [
+        pa.concat_arrays([docs, docs.take(pa.array(pairs // len(names)))]),
+        pa.concat_arrays([own, names.take(pa.array(pairs % len(names)))]),
+        *(pa.array(np.r_[a, b]) for a, b in ((0 * n_tokens, uses), (n_tokens, none), (n_tokens - n_rare, none), (sums, 0.0 * none))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SCORED.split(", ")])
+
+
 def score_texts(documents: DataFrame, training: Column, ranks_path: str) -> DataFrame:
     """Per document: n_tokens, n_known, train_tokens, base_score and score.
 
@@ -404,24 +501,8 @@ def score_texts(documents: DataFrame, training: Column, ranks_path: str) -> Data
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = common.value.get
-        for batch in batches:
-            for part in slices(batch, "text"):
-                docs, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
-                rows = []
-                for doc, text in zip(docs, texts):
-                    words = (text or "").encode().lower().split() + [b""]
-                    values = list(map(value, words))
-                    rare, known = {}, values
-                    if None in values:
-                        rare = Counter(w for w, x in zip(words, values) if x is None)
-                        known = [x for x in values if x is not None]
-                    # No word starts with a space, so this row meets no count and stays with its text.
-                    rows.append((doc, b" %d" % doc, 0, len(words), len(known), math.fsum(known)))
-                    rows += [(doc, w, n, 0, 0, 0.0) for w, n in rare.items()]
-                names = [f.split()[0] for f in SCORED.split(", ")]
-                types = [pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.float64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        for part in together(batches):
+            yield score_words(part.column("doc_id"), part.column("text"), common.value)
 
     scored = map_texts(documents.select("doc_id", "text"), count, SCORED).join(counts, "word", "left")
     known = F.col("n_known") + F.when(F.col("known") > 0, F.col("uses")).otherwise(0)
