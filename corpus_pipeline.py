@@ -48,8 +48,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents as token ids, with doc_id and source; tokens that don't decode to the text are an error."""
+    """All documents as token ids, with doc_id and source; tokens that don't decode to the text are an error.
+
+    The tokens are stored before they are decoded, so a task never needs two Python workers at once.
+    """
     encoded = encode_column(docs.select("doc_id", "source", "text"), rank_file())
+    encoded = stage_table(encoded, f"{new_workspace(spark, 'tokens')}/encoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     wrong = F.raise_error(F.concat(F.lit("tokens don't decode to the text of document "), F.col("doc_id").cast("string")))
     tokens = F.when(same, F.col("token_ids")).otherwise(wrong).alias("token_ids")

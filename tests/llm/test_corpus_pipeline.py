@@ -64,6 +64,12 @@ def test_tokens_that_lose_text_are_an_error(spark, sf001, monkeypatch):
         corpus_pipeline.tokenise(spark, docs, sf001).collect()
 
 
+def test_a_task_of_the_token_stage_needs_one_python_worker(spark, sf001):
+    docs = spark.createDataFrame([(1, "a", "some text")], "doc_id long, source string, text string").coalesce(1)
+    plan = corpus_pipeline.tokenise(spark, docs, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_without_labels_the_fixed_words_decide(spark):
     rows = [(1, "You are a pathetic idiot, you worthless scum."), (2, prose(7)), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
