@@ -1,6 +1,7 @@
 """Fitted models hold to what their jobs promise: the stated optimum, train-only statistics, useful scores."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -97,6 +98,26 @@ def test_partitions_are_evened_out_when_cores_would_wait(spark):
     assert max(sizes) - min(sizes) <= cores + 1
 
 
+def test_jobs_side_by_side_share_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert even_partitions(spark.range(0, 1000, 1, cores), 2).rdd.getNumPartitions() == (cores + 1) // 2
+
+
+@pytest.mark.parametrize("most, fits", [(training.SIDE_BY_SIDE_ROWS, 2), (0, 1)])
+def test_backtest_fits_side_by_side_while_rows_are_few(spark, sf001, monkeypatch, most, fits):
+    grown, store, meet = cl.random_forest, training.store_forest, threading.Barrier(fits, timeout=100)
+
+    def store_together(rows, ws, **share):
+        assert share.get("fits", 1) == fits
+        meet.wait()  # breaks unless that many fits are under way
+        store(rows, ws, **share)
+
+    monkeypatch.setattr(cl, "random_forest", lambda: grown(trees=5, max_depth=5))
+    monkeypatch.setattr(training, "store_forest", store_together)
+    monkeypatch.setattr(training, "SIDE_BY_SIDE_ROWS", most)
+    assert [r["test_from"] for r in training.fraud_history_backtest(spark, sf001, (8, 10)).collect()] == [8, 10]
+
+
 def test_boosted_presets_are_judged_on_the_validation_rows(spark, sf001, monkeypatch):
     # Ten rounds instead of 200 are enough to tell whether the trees learn.
     monkeypatch.setattr(cl, "BOOSTED_PRESETS", {n: p | {"maxIter": 10} for n, p in cl.BOOSTED_PRESETS.items()})
